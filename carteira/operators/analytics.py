@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carteira.functions.cleaning import DEFAULT_AS_OF, _as_of_col
 from carteira.functions.money import MONEY_DIFF, MONEY_SUM, month_start, safe_ratio
 from carteira.operators.kpis import activation_by_user, one_row_per_user
+from carteira.operators.layers import LAYER_VIEWS_SQL
 from carteira.operators.ranking import cumulative_weights, lower_median, top_k_with_ties
 
 
@@ -519,3 +520,219 @@ def reconcile_dim_fact(dim: DataFrame, fact: DataFrame) -> DataFrame:
             (F.col("dim_row_tpv") - F.col("dim_tpv")).cast("decimal(38,2)").alias("duplicate_overcount"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by tests to check the jobs.
+# ---------------------------------------------------------------------------
+
+ROLLING_7D_ACTIVE_USERS_SQL = (
+    LAYER_VIEWS_SQL
+    + """, ud AS (SELECT DISTINCT user_id, transaction_date AS d FROM fact
+           WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM fact)
+SELECT day,
+  (SELECT count(*) FROM ud WHERE ud.d = days.day) AS active_users_1d,
+  (SELECT count(DISTINCT user_id) FROM ud WHERE ud.d BETWEEN days.day - 6 AND days.day) AS active_users_7d
+FROM days"""
+)
+
+MONTHLY_NEW_USER_SHARE_SQL = (
+    LAYER_VIEWS_SQL
+    + """, act AS (SELECT user_id, CAST(date_trunc('month', min(activation_date)) AS DATE) AS am FROM dim GROUP BY user_id),
+m AS (SELECT DISTINCT CAST(date_trunc('month', transaction_date) AS DATE) AS month, user_id FROM fact
+      WHERE transaction_date IS NOT NULL),
+per AS (SELECT m.month, count(m.user_id) AS active_users,
+          count(m.user_id) FILTER (WHERE act.am = m.month) AS new_active_users
+        FROM m LEFT JOIN act ON m.user_id = act.user_id GROUP BY m.month)
+SELECT month, active_users, new_active_users, new_active_users / nullif(active_users, 0) AS new_user_share,
+  (SELECT count(*) FROM act WHERE act.am = per.month) AS activations
+FROM per"""
+)
+
+AMOUNT_MEDIAN_BY_CATEGORY_SQL = (
+    LAYER_VIEWS_SQL
+    + """SELECT product_category, count(product_amount) AS amounts,
+  quantile_disc(product_amount, 0.5) AS median_amount, min(product_amount) AS min_amount,
+  max(product_amount) AS max_amount
+FROM fact GROUP BY product_category"""
+)
+
+_MERCHANTS_SQL = """, m AS (SELECT merchant_name, count(*) AS transactions, coalesce(sum(product_amount), 0) AS tpv,
+  coalesce(sum(transaction_fee), 0) AS interchange, coalesce(sum(cashback), 0) AS cashback
+  FROM fact WHERE merchant_name IS NOT NULL GROUP BY merchant_name)
+"""
+
+TOP_MERCHANTS_BY_TPV_SQL = (
+    LAYER_VIEWS_SQL
+    + _MERCHANTS_SQL
+    + """, total AS (SELECT coalesce(sum(product_amount), 0) AS t FROM fact)
+SELECT CAST(row_number() OVER (ORDER BY tpv DESC, merchant_name) AS INTEGER) AS rank, merchant_name, tpv,
+  transactions, interchange - cashback AS net_revenue, CAST(tpv AS DOUBLE) / nullif(CAST(t AS DOUBLE), 0) AS share_of_tpv
+FROM m, total ORDER BY tpv DESC, merchant_name LIMIT 20"""
+)
+
+MERCHANT_INCENTIVE_LOSSES_SQL = (
+    LAYER_VIEWS_SQL
+    + _MERCHANTS_SQL
+    + """SELECT merchant_name, transactions, interchange, cashback, interchange - cashback AS net_revenue,
+  CAST(cashback AS DOUBLE) / nullif(CAST(interchange AS DOUBLE), 0) AS cashback_fee_ratio
+FROM m WHERE cashback > interchange"""
+)
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = (
+    LAYER_VIEWS_SQL
+    + """, c AS (SELECT product_category, product_name, count(*) AS transactions FROM fact
+           WHERE product_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY product_category ORDER BY transactions DESC) AS INTEGER) AS rank FROM c)
+SELECT product_category, product_name, transactions, rank FROM r WHERE rank <= 5"""
+)
+
+USER_MONTHLY_SPEND_SQL = (
+    LAYER_VIEWS_SQL
+    + """SELECT user_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS transactions,
+  coalesce(sum(product_amount), 0) AS tpv, coalesce(sum(cashback), 0) AS cashback,
+  coalesce(sum(transaction_fee), 0) - coalesce(sum(cashback), 0) AS net_revenue
+FROM fact WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2"""
+)
+
+RUNNING_USER_TPV_SQL = (
+    LAYER_VIEWS_SQL
+    + """, d AS (SELECT user_id, transaction_date, count(*) AS day_transactions,
+  coalesce(sum(product_amount), 0) AS day_tpv FROM fact
+  WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, transaction_date, day_transactions, day_tpv,
+  CAST(sum(day_transactions) OVER w AS BIGINT) AS cumulative_transactions,
+  sum(day_tpv) OVER w AS cumulative_tpv
+FROM d WINDOW w AS (PARTITION BY user_id ORDER BY transaction_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+)
+
+USER_PURCHASE_GAPS_SQL = (
+    LAYER_VIEWS_SQL
+    + """, d AS (SELECT DISTINCT user_id, transaction_date FROM fact
+           WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+g AS (SELECT *, transaction_date - lag(transaction_date) OVER (PARTITION BY user_id ORDER BY transaction_date) AS gap FROM d)
+SELECT user_id, count(*) AS active_days, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+  (max(transaction_date) - min(transaction_date)) / (count(*) - 1) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY user_id HAVING count(*) >= 2"""
+)
+
+FIRST_PURCHASE_CATEGORY_SQL = (
+    LAYER_VIEWS_SQL
+    + """, f AS (SELECT * FROM fact WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+r AS (SELECT user_id, transaction_date, product_category,
+        row_number() OVER (PARTITION BY user_id ORDER BY transaction_date, transaction_id, product_category NULLS LAST) AS rn
+      FROM f)
+SELECT r.user_id, r.transaction_date AS first_transaction_date, r.product_category AS first_category,
+  (SELECT count(*) FROM f WHERE f.user_id = r.user_id AND f.transaction_date = r.transaction_date) AS first_day_transactions
+FROM r WHERE rn = 1"""
+)
+
+COHORT_RETENTION_SQL = (
+    LAYER_VIEWS_SQL
+    + """, u AS (SELECT user_id, CAST(date_trunc('month', min(activation_date)) AS DATE) AS cohort_month FROM dim
+           GROUP BY user_id HAVING min(activation_date) IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM u GROUP BY 1),
+spine AS (SELECT cohort_month, cohort_size,
+            unnest(range(0, date_diff('month', cohort_month, DATE '2025-08-01') + 1)) AS months_since FROM sizes),
+pay AS (SELECT DISTINCT user_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM fact
+        WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+act AS (SELECT u.cohort_month, date_diff('month', u.cohort_month, pay.month) AS k, count(*) AS n
+        FROM pay JOIN u ON pay.user_id = u.user_id GROUP BY 1, 2)
+SELECT s.cohort_month, CAST(s.months_since AS INTEGER) AS months_since, s.cohort_size,
+  coalesce(act.n, 0) AS active_users, coalesce(act.n, 0) / s.cohort_size AS retention
+FROM spine s LEFT JOIN act ON s.cohort_month = act.cohort_month AND s.months_since = act.k"""
+)
+
+RFM_SCORES_SQL = (
+    LAYER_VIEWS_SQL
+    + """, u AS (SELECT user_id, CAST(DATE '2025-08-31' - max(transaction_date) AS INTEGER) AS recency_days,
+           count(*) AS frequency, coalesce(sum(product_amount), 0) AS monetary
+         FROM fact WHERE user_id IS NOT NULL GROUP BY user_id HAVING max(transaction_date) IS NOT NULL),
+n AS (SELECT count(*) AS n FROM u),
+s AS (SELECT user_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (count(*) OVER (ORDER BY recency_days DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+     - count(*) OVER (PARTITION BY recency_days)) / n) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (count(*) OVER (ORDER BY frequency RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+     - count(*) OVER (PARTITION BY frequency)) / n) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (count(*) OVER (ORDER BY monetary RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+     - count(*) OVER (PARTITION BY monetary)) / n) AS INTEGER) AS m_score
+  FROM u, n)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM s"""
+)
+
+ORPHAN_TRANSACTIONS_SQL = (
+    LAYER_VIEWS_SQL
+    + """SELECT user_id, count(*) AS transactions, coalesce(sum(product_amount), 0) AS tpv,
+  min(transaction_date) AS first_date, max(transaction_date) AS last_date
+FROM fact WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM dim) GROUP BY user_id"""
+)
+
+INACTIVE_USERS_SQL = (
+    LAYER_VIEWS_SQL
+    + """SELECT user_id, min(activation_date) AS activation_date,
+  CAST(DATE '2025-08-31' - min(activation_date) AS INTEGER) AS days_since_activation, count(*) AS dim_rows
+FROM dim WHERE user_id NOT IN (SELECT user_id FROM fact WHERE user_id IS NOT NULL) GROUP BY user_id"""
+)
+
+LOSS_MAKING_USERS_SQL = (
+    LAYER_VIEWS_SQL
+    + """, u AS (SELECT user_id, coalesce(sum(transaction_fee), 0) AS interchange, coalesce(sum(cashback), 0) AS cashback,
+           count(*) AS transactions FROM fact WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY interchange - cashback, user_id) AS INTEGER) AS rank, user_id,
+  interchange - cashback AS net_revenue, interchange, cashback, transactions
+FROM u WHERE interchange - cashback < 0 ORDER BY net_revenue, user_id LIMIT 100"""
+)
+
+PAYMENT_METHOD_MIX_BY_AGE_BAND_SQL = (
+    LAYER_VIEWS_SQL
+    + """, b AS (SELECT user_id, min(faixa_etaria) AS faixa_etaria FROM dim GROUP BY user_id),
+c AS (SELECT b.faixa_etaria, f.payment_method, count(*) AS transactions
+      FROM fact f LEFT JOIN b ON f.user_id = b.user_id GROUP BY 1, 2)
+SELECT faixa_etaria, payment_method, transactions,
+  transactions / sum(transactions) OVER (PARTITION BY faixa_etaria) AS share FROM c"""
+)
+
+CATEGORY_PAIR_AFFINITY_SQL = (
+    LAYER_VIEWS_SQL
+    + """, b AS (SELECT DISTINCT user_id, product_category AS c FROM fact
+           WHERE user_id IS NOT NULL AND product_category IS NOT NULL),
+t AS (SELECT count(DISTINCT user_id) AS total FROM b),
+s AS (SELECT c, count(*) AS n FROM b GROUP BY c),
+p AS (SELECT x.c AS category_a, y.c AS category_b, count(*) AS users_both
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.c < y.c GROUP BY 1, 2)
+SELECT category_a, category_b, sa.n AS users_a, sb.n AS users_b, users_both,
+  users_both / total AS support, users_both / sa.n AS confidence_a_b, users_both / sb.n AS confidence_b_a,
+  (users_both / total) / ((sa.n / total) * (sb.n / total)) AS lift
+FROM p JOIN s sa ON p.category_a = sa.c JOIN s sb ON p.category_b = sb.c, t"""
+)
+
+SPEND_ANOMALIES_SQL = (
+    LAYER_VIEWS_SQL
+    + """, o AS (SELECT * FROM fact WHERE user_id IS NOT NULL AND product_amount IS NOT NULL),
+s AS (SELECT user_id, avg(CAST(product_amount AS DOUBLE)) AS user_mean, stddev_pop(CAST(product_amount AS DOUBLE)) AS user_std
+      FROM o GROUP BY user_id HAVING count(*) >= 5)
+SELECT o.transaction_id, o.user_id, o.transaction_date, o.product_amount, s.user_mean, s.user_std,
+  (CAST(o.product_amount AS DOUBLE) - s.user_mean) / s.user_std AS z_score
+FROM o JOIN s ON o.user_id = s.user_id
+WHERE s.user_std > 0 AND (CAST(o.product_amount AS DOUBLE) - s.user_mean) / s.user_std > 3"""
+)
+
+CUSTOMER_PROFILE_MIX_SQL = (
+    LAYER_VIEWS_SQL
+    + """SELECT state, gender, faixa_etaria, count(DISTINCT user_id) AS users, count(*) AS rows
+FROM silver_users GROUP BY 1, 2, 3"""
+)
+
+RECONCILE_DIM_FACT_SQL = (
+    LAYER_VIEWS_SQL
+    + """, ft AS (SELECT coalesce(sum(product_amount), 0) AS fact_tpv FROM fact),
+dr AS (SELECT coalesce(sum(coalesce(tpv_lifetime, 0)), 0) AS dim_row_tpv FROM dim),
+du AS (SELECT coalesce(sum(coalesce(t, 0)), 0) AS dim_tpv FROM (SELECT user_id, max(tpv_lifetime) AS t FROM dim GROUP BY user_id)),
+o AS (SELECT coalesce(sum(product_amount), 0) AS orphan_tpv FROM fact
+      WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim))
+SELECT fact_tpv, dim_row_tpv, dim_tpv, orphan_tpv, fact_tpv - dim_tpv - orphan_tpv AS difference,
+  fact_tpv - dim_tpv - orphan_tpv = 0 AS balanced, dim_row_tpv - dim_tpv AS duplicate_overcount
+FROM ft, dr, du, o"""
+)

@@ -258,3 +258,94 @@ __all__ = [
     "row_fingerprint",
     "split_quarantine",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over views raw_transactions and status_updates, used
+# by tests to check the jobs.
+# ---------------------------------------------------------------------------
+
+_DELIVERY_ORDER_SQL = (
+    "received_at DESC NULLS LAST, status DESC NULLS LAST, user_id DESC NULLS LAST, transaction_date DESC NULLS LAST, "
+    "product_category DESC NULLS LAST, product_name DESC NULLS LAST, merchant_name DESC NULLS LAST, "
+    "payment_method DESC NULLS LAST, product_amount DESC NULLS LAST, transaction_fee DESC NULLS LAST, "
+    "cashback DESC NULLS LAST, loyalty_points DESC NULLS LAST"
+)
+
+DEDUPE_TRANSACTIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_DELIVERY_ORDER_SQL}) AS rn
+  FROM raw_transactions) WHERE rn = 1"""
+
+CURRENT_TRANSACTION_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM status_updates WHERE status IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC, received_at DESC, event_id DESC) AS rn,
+        count(DISTINCT event_id) OVER (PARTITION BY transaction_id) AS events FROM e)
+SELECT transaction_id, lower(trim(status)) AS status, updated_at, event_id, events FROM r WHERE rn = 1"""
+
+_APPLIED_SQL = f"""
+WITH d AS ({DEDUPE_TRANSACTIONS_SQL}),
+c AS ({CURRENT_TRANSACTION_STATUS_SQL})
+SELECT d.transaction_id, d.user_id, d.transaction_date, d.product_category, d.product_name, d.merchant_name,
+  d.payment_method, d.product_amount, d.transaction_fee, d.cashback, d.loyalty_points,
+  CASE WHEN c.transaction_id IS NOT NULL THEN c.status ELSE d.status END AS status, d.received_at,
+  c.updated_at AS status_updated_at
+FROM d LEFT JOIN c ON d.transaction_id = c.transaction_id"""
+
+APPLY_STATUS_UPDATES_SQL = _APPLIED_SQL
+
+PENDING_AGING_SQL = f"""
+SELECT transaction_id, user_id, transaction_date, product_amount,
+  CAST(DATE '2025-08-31' - transaction_date AS INTEGER) AS age_days,
+  CASE WHEN DATE '2025-08-31' - transaction_date <= 2 THEN '0-2' WHEN DATE '2025-08-31' - transaction_date <= 7 THEN '3-7'
+       WHEN DATE '2025-08-31' - transaction_date <= 30 THEN '8-30' ELSE '31+' END AS age_bucket
+FROM ({_APPLIED_SQL}) WHERE lower(trim(status)) = 'pending' AND transaction_date IS NOT NULL"""
+
+FAILED_RATE_BY_PAYMENT_METHOD_SQL = f"""
+SELECT upper(trim(payment_method)) AS payment_method, count(status) AS with_status,
+  count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS failed,
+  count(*) FILTER (WHERE lower(trim(status)) IN ('refunded', 'chargeback')) AS reversed,
+  (count(*) FILTER (WHERE lower(trim(status)) = 'failed')) / nullif(count(status), 0) AS failed_rate,
+  (count(*) FILTER (WHERE lower(trim(status)) IN ('refunded', 'chargeback'))) / nullif(count(status), 0) AS reversal_rate
+FROM ({_APPLIED_SQL}) GROUP BY 1"""
+
+PAID_ONLY_KPIS_SQL = f"""
+WITH p AS (SELECT * FROM ({_APPLIED_SQL}) WHERE lower(trim(status)) = 'paid')
+SELECT count(*) AS transactions, coalesce(sum(product_amount), 0) AS tpv, coalesce(sum(transaction_fee), 0) AS interchange,
+  coalesce(sum(cashback), 0) AS cashback, CAST(coalesce(sum(loyalty_points), 0) AS BIGINT) AS loyalty_points,
+  coalesce(sum(transaction_fee), 0) - coalesce(sum(cashback), 0) AS net_revenue,
+  CAST(coalesce(sum(cashback), 0) AS DOUBLE) / nullif(CAST(coalesce(sum(transaction_fee), 0) AS DOUBLE), 0) AS cashback_fee_ratio,
+  CAST(coalesce(sum(cashback), 0) AS DOUBLE) / nullif(CAST(coalesce(sum(product_amount), 0) AS DOUBLE), 0) AS cashback_tpv_ratio,
+  (count(*) FILTER (WHERE transaction_fee - cashback < 0)) / nullif(count(transaction_id), 0) AS negative_share,
+  count(DISTINCT user_id) AS active_users,
+  CAST(coalesce(sum(product_amount), 0) AS DOUBLE) / nullif(count(DISTINCT user_id), 0) AS average_ticket
+FROM p"""
+
+QUARANTINE_TRANSACTIONS_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id' END,
+      CASE WHEN user_id IS NULL THEN 'missing_user_id' END,
+      CASE WHEN product_amount IS NULL THEN 'missing_amount' END,
+      CASE WHEN transaction_date IS NULL THEN 'missing_date' END,
+      CASE WHEN status IS NOT NULL AND status NOT IN ('paid', 'failed', 'pending') THEN 'bad_status' END],
+    lambda x: x IS NOT NULL) AS reasons
+  FROM raw_transactions) WHERE len(reasons) > 0"""
+
+LATE_ARRIVALS_SQL = """
+SELECT transaction_date, count(*) AS rows,
+  count(*) FILTER (WHERE received_at >= CAST(transaction_date + 3 AS TIMESTAMP) AT TIME ZONE 'UTC') AS late_rows,
+  (count(*) FILTER (WHERE received_at >= CAST(transaction_date + 3 AS TIMESTAMP) AT TIME ZONE 'UTC')) / count(*) AS late_share,
+  CAST(floor(max(epoch(received_at) - epoch(CAST(transaction_date AS TIMESTAMP))) / 86400) AS INTEGER) AS max_delay_days
+FROM raw_transactions WHERE transaction_date IS NOT NULL GROUP BY transaction_date"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = """
+SELECT transaction_id, count(*) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_transactions r2 WHERE r2.transaction_id = r.transaction_id)) AS distinct_rows,
+  count(DISTINCT status) AS statuses, min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM raw_transactions r GROUP BY transaction_id HAVING count(*) > 1"""
+
+DUPLICATE_USER_IDS_SQL = """
+WITH d AS (SELECT id_usuario, count(*) AS n FROM (SELECT DISTINCT * FROM raw_users) GROUP BY id_usuario),
+c AS (SELECT id_usuario, count(*) AS rows FROM raw_users GROUP BY id_usuario HAVING count(*) > 1)
+SELECT c.id_usuario, c.rows, d.n AS distinct_rows, d.n > 1 AS conflicting FROM c JOIN d ON c.id_usuario = d.id_usuario"""

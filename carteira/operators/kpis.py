@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions.cleaning import DEFAULT_AS_OF, _as_of_col
 from carteira.functions.money import MONEY_DIFF, MONEY_SUM, month_start, safe_ratio
+from carteira.operators.layers import LAYER_VIEWS_SQL
 
 KPI_COLUMNS = [
     "transactions",
@@ -225,3 +226,90 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
         (F.col("_fee") - F.col("_cb")).cast(MONEY_DIFF).alias("net_revenue"),
         F.col("active_users").cast("bigint").alias("active_users"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports, used by tests to check the jobs.
+# ---------------------------------------------------------------------------
+
+
+
+def _kpi_measures_sql(prefix: str = "") -> str:
+    p = prefix
+    tpv = f"coalesce(sum({p}product_amount), 0)"
+    fee = f"coalesce(sum({p}transaction_fee), 0)"
+    cb = f"coalesce(sum({p}cashback), 0)"
+    users = f"count(DISTINCT {p}user_id)"
+    return f"""count(*) AS transactions, {tpv} AS tpv, {fee} AS interchange, {cb} AS cashback,
+  CAST(coalesce(sum({p}loyalty_points), 0) AS BIGINT) AS loyalty_points, {fee} - {cb} AS net_revenue,
+  CAST({cb} AS DOUBLE) / nullif(CAST({fee} AS DOUBLE), 0) AS cashback_fee_ratio,
+  CAST({cb} AS DOUBLE) / nullif(CAST({tpv} AS DOUBLE), 0) AS cashback_tpv_ratio,
+  (count(*) FILTER (WHERE {p}net_revenue < 0)) / nullif(count({p}transaction_id), 0) AS negative_share,
+  {users} AS active_users, CAST({tpv} AS DOUBLE) / nullif({users}, 0) AS average_ticket"""
+
+
+def _by_user_attribute_sql(attr: str) -> str:
+    return (
+        LAYER_VIEWS_SQL
+        + f""", attr AS (SELECT user_id, min({attr}) AS {attr} FROM dim GROUP BY user_id)
+SELECT a.{attr}, {_kpi_measures_sql('f.')}
+FROM fact f LEFT JOIN attr a ON f.user_id = a.user_id GROUP BY a.{attr}"""
+    )
+
+
+EXECUTIVE_SUMMARY_SQL = (
+    LAYER_VIEWS_SQL
+    + f""", act AS (SELECT user_id, min(activation_date) AS activation_date FROM dim GROUP BY user_id),
+k AS (SELECT {_kpi_measures_sql()} FROM fact),
+n AS (SELECT count(DISTINCT f.user_id) AS new_users FROM fact f JOIN act a ON f.user_id = a.user_id
+      WHERE date_trunc('month', a.activation_date) = DATE '2025-08-01')
+SELECT tpv, interchange, cashback, loyalty_points, net_revenue, cashback_fee_ratio, cashback_tpv_ratio,
+  negative_share, active_users, average_ticket, new_users / nullif(active_users, 0) AS new_user_share
+FROM k, n"""
+)
+
+INCENTIVE_SUMMARY_SQL = (
+    LAYER_VIEWS_SQL
+    + f""", k AS (SELECT {_kpi_measures_sql()} FROM fact)
+SELECT interchange, cashback, loyalty_points, net_revenue, cashback_fee_ratio, cashback_tpv_ratio, negative_share,
+  cashback > interchange AS cashback_exceeds_fees FROM k"""
+)
+
+LOSS_BY_CATEGORY_SQL = (
+    LAYER_VIEWS_SQL
+    + f""", k AS (SELECT product_category, {_kpi_measures_sql()} FROM fact GROUP BY product_category)
+SELECT product_category, transactions, net_revenue, cashback_fee_ratio, negative_share FROM k"""
+)
+
+LOSS_BY_INCOME_RANGE_SQL = (
+    "SELECT income_range, transactions, net_revenue, cashback_fee_ratio, negative_share FROM ("
+    + _by_user_attribute_sql("income_range")
+    + ")"
+)
+
+CATEGORY_DISTRIBUTION_SQL = (
+    LAYER_VIEWS_SQL
+    + "SELECT product_category, count(*) AS transactions FROM fact GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST"
+)
+
+KPI_BY_MONTH_SQL = (
+    LAYER_VIEWS_SQL
+    + f"SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_kpi_measures_sql()} FROM fact GROUP BY 1"
+)
+
+KPI_BY_PAYMENT_METHOD_SQL = LAYER_VIEWS_SQL + f"SELECT payment_method, {_kpi_measures_sql()} FROM fact GROUP BY 1"
+
+KPI_BY_STATE_SQL = _by_user_attribute_sql("state")
+
+KPI_BY_AGE_BAND_SQL = _by_user_attribute_sql("faixa_etaria")
+
+KPI_CUBE_SQL = (
+    LAYER_VIEWS_SQL
+    + """, f AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, * FROM fact)
+SELECT CAST(grouping(month, product_category, payment_method) AS INTEGER) AS grouping_level,
+  month, product_category, payment_method, count(*) AS transactions,
+  coalesce(sum(product_amount), 0) AS tpv,
+  coalesce(sum(transaction_fee), 0) - coalesce(sum(cashback), 0) AS net_revenue,
+  count(DISTINCT user_id) AS active_users
+FROM f GROUP BY CUBE (month, product_category, payment_method)"""
+)

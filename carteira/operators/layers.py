@@ -212,3 +212,84 @@ def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
     """The first n rows in a repeatable order (all columns ascending, NULLs first)."""
     keys = order_by if order_by is not None else df.columns
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in keys]).limit(n)
+
+
+def _state_case_sql(column: str) -> str:
+    from carteira.functions.cleaning import STATE_TO_UF
+
+    arms = " ".join(f"WHEN '{name}' THEN '{uf}'" for name, uf in STATE_TO_UF.items())
+    return f"coalesce(CASE {column} {arms} END, {column})"
+
+
+def _ratio4_sql(num: str, den: str) -> str:
+    """Round-half-away-from-zero 4-decimal ratio of two cent amounts (den > 0)."""
+    n = f"CAST(round({num} * 100) AS BIGINT)"
+    d = f"CAST(round({den} * 100) AS BIGINT)"
+    return f"CASE WHEN {den} > 0 THEN sign({n}) * ((abs({n}) * 20000 + {d}) // (2 * {d})) / 10000.0 END"
+
+
+# Reference SQL (DuckDB) for the layer chain over views raw_users and
+# raw_transactions, used by tests to check the Spark jobs.  Every query's
+# reference SQL starts with this WITH clause.
+LAYER_VIEWS_SQL = f"""
+WITH users_prep AS (
+  SELECT *, regexp_replace(telefone, '[^0-9]', '', 'g') AS _d,
+         date_diff('day', data_nascimento, DATE '2025-08-31') / 365.25 AS _age
+  FROM raw_users
+),
+silver_users AS (
+  SELECT upper(id_usuario) AS user_id, upper(nome) AS name, upper(email) AS email,
+    upper(CASE WHEN _d LIKE '550%' THEN '55' || substr(_d, 4)
+               WHEN _d LIKE '55%' AND length(_d) IN (12, 13) THEN _d
+               WHEN _d LIKE '0%' AND length(_d) IN (10, 11) THEN '55' || substr(_d, 2)
+               WHEN length(_d) IN (10, 11) THEN '55' || _d
+               ELSE _d END) AS phone,
+    data_nascimento AS birth_date,
+    CASE WHEN upper(genero) IN ('F', 'FEM') THEN 'FEMININO'
+         WHEN upper(genero) IN ('M', 'MASC') THEN 'MASCULINO' ELSE 'OUTRO' END AS gender,
+    upper(replace(estado_civil, '/a', '')) AS marital_status,
+    upper(ocupacao) AS occupation, upper(faixa_renda) AS income_range,
+    upper({_state_case_sql('estado')}) AS state,
+    upper(dispositivo) AS device, data_ativacao AS activation_date,
+    CASE WHEN _age < 18 THEN 'MENOR_18' WHEN _age <= 25 THEN '18-25' WHEN _age <= 35 THEN '26-35'
+         WHEN _age <= 45 THEN '36-45' WHEN _age <= 60 THEN '46-60' ELSE '60+' END AS faixa_etaria,
+    TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _silver_processing_timestamp
+  FROM users_prep
+),
+fact AS (
+  SELECT upper(transaction_id) AS transaction_id, upper(user_id) AS user_id, transaction_date,
+    upper(product_category) AS product_category, upper(product_name) AS product_name,
+    upper(merchant_name) AS merchant_name, upper(payment_method) AS payment_method,
+    product_amount, transaction_fee, cashback, loyalty_points,
+    transaction_fee - cashback AS net_revenue,
+    {_ratio4_sql('cashback', 'transaction_fee')} AS cashback_fee_ratio,
+    {_ratio4_sql('cashback', 'product_amount')} AS cashback_tpv_ratio,
+    TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _gold_processing_timestamp
+  FROM raw_transactions
+),
+user_metrics AS (
+  SELECT user_id, coalesce(sum(product_amount), 0) AS tpv_lifetime, coalesce(sum(cashback), 0) AS total_cashback,
+    CAST(coalesce(sum(loyalty_points), 0) AS BIGINT) AS total_loyalty_points, count(*) AS total_transactions,
+    min(transaction_date) AS first_transaction_date, max(transaction_date) AS last_transaction_date
+  FROM fact GROUP BY user_id
+),
+dim AS (
+  SELECT u.user_id, u.name, u.email, u.phone, u.birth_date, u.gender, u.marital_status, u.occupation,
+    u.income_range, u.state, u.device, u.activation_date, u.faixa_etaria,
+    m.tpv_lifetime, m.total_cashback, m.total_loyalty_points,
+    CAST(m.tpv_lifetime AS DOUBLE) / m.total_transactions AS ticket_medio,
+    m.total_transactions, m.first_transaction_date, m.last_transaction_date,
+    TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _gold_processing_timestamp
+  FROM silver_users u LEFT JOIN user_metrics m ON u.user_id = m.user_id
+)
+"""
+
+DIM_USERS_SQL = LAYER_VIEWS_SQL + "SELECT * FROM dim"
+FACT_TRANSACTIONS_SQL = LAYER_VIEWS_SQL + "SELECT * FROM fact"
+SILVER_USERS_SQL = LAYER_VIEWS_SQL + "SELECT * FROM silver_users"
+PREVIEW_ROWS_SQL = (
+    LAYER_VIEWS_SQL
+    + "SELECT * FROM fact ORDER BY transaction_id, user_id NULLS FIRST, transaction_date NULLS FIRST, "
+    "product_category NULLS FIRST, product_name NULLS FIRST, merchant_name NULLS FIRST, payment_method NULLS FIRST, "
+    "product_amount NULLS FIRST, transaction_fee NULLS FIRST, cashback NULLS FIRST, loyalty_points NULLS FIRST LIMIT 5"
+)
