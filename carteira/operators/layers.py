@@ -267,6 +267,11 @@ fact AS (
     TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _gold_processing_timestamp
   FROM raw_transactions
 ),
+silver_transactions AS (
+  SELECT upper(transaction_id) AS transaction_id, upper(user_id) AS user_id, transaction_date,
+    product_amount, upper(status) AS status
+  FROM raw_transactions
+),
 user_metrics AS (
   SELECT user_id, coalesce(sum(product_amount), 0) AS tpv_lifetime, coalesce(sum(cashback), 0) AS total_cashback,
     CAST(coalesce(sum(loyalty_points), 0) AS BIGINT) AS total_loyalty_points, count(*) AS total_transactions,

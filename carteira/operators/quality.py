@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from carteira.operators.layers import LAYER_VIEWS_SQL
+
 RESULT_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -351,3 +353,71 @@ def enforce_gate(summary: DataFrame) -> None:
             f"data quality gate failed: {row['failed'] if row else '?'} failed checks, "
             f"{row['errored_tables'] if row else '?'} errored tables"
         )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the suites, generated from the check lists above
+# over the views of the layer chain; used by tests to check the counting.
+# ---------------------------------------------------------------------------
+
+
+_SQL_VIEWS = {
+    "bronze.users": "raw_users",
+    "bronze.transactions": "raw_transactions",
+    "silver.users": "silver_users",
+    "silver.transactions": "silver_transactions",
+    "gold.dim_users": "dim",
+    "gold.fact_transactions": "fact",
+}
+
+
+def _sql_literal(v) -> str:
+    return "'" + str(v).replace("'", "''") + "'"
+
+
+def _check_sql(table: str, c: Check) -> str:
+    view = _SQL_VIEWS[table]
+    col = c.column
+    if c.check == "unique":
+        unexpected = (
+            f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {view} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1))"
+        )
+    else:
+        if c.check == "not_null":
+            cond = f"{col} IS NULL"
+        elif c.check == "in_set":
+            cond = f"{col} IS NOT NULL AND {col} NOT IN ({', '.join(_sql_literal(v) for v in c.values)})"
+        elif c.check == "between":
+            parts = ([f"{col} < {c.lo}"] if c.lo is not None else []) + ([f"{col} > {c.hi}"] if c.hi is not None else [])
+            cond = f"{col} IS NOT NULL AND ({' OR '.join(parts)})"
+        else:
+            cond = f"{col} {'<' if c.or_equal else '<='} {c.other}"
+        unexpected = f"(SELECT count(*) FILTER (WHERE {cond}) FROM {view})"
+    return (
+        f"SELECT {_sql_literal(table)} AS table_name, {_sql_literal(c.check)} AS \"check\", "
+        f"{_sql_literal(c.column_name)} AS column_name, (SELECT count(*) FROM {view}) AS element_count, "
+        f"CAST({unexpected} AS BIGINT) AS unexpected_count, CAST({unexpected} AS BIGINT) = 0 AS success, "
+        "CAST(NULL AS VARCHAR) AS error"
+    )
+
+
+def _suite_sql(*suites: dict[str, list[Check]]) -> str:
+    selects = [_check_sql(t, c) for suite in suites for t, checks in suite.items() for c in checks]
+    return LAYER_VIEWS_SQL + "\nUNION ALL\n".join(selects)
+
+
+QUALITY_BRONZE_SQL = _suite_sql(bronze_suite())
+QUALITY_SILVER_SQL = _suite_sql(silver_suite())
+QUALITY_GOLD_SQL = _suite_sql(gold_suite())
+FULL_REFRESH_CHECKS_SQL = _suite_sql(silver_suite(), gold_suite())
+QUALITY_GATE_SQL = f"""
+SELECT count(*) FILTER (WHERE error IS NULL) AS total_checks,
+  count(*) FILTER (WHERE error IS NULL AND success) AS passed,
+  count(*) FILTER (WHERE error IS NULL AND NOT success) AS failed,
+  count(*) FILTER (WHERE error IS NOT NULL) AS errored_tables,
+  round(100.0 * (count(*) FILTER (WHERE error IS NULL AND success)) / nullif(count(*) FILTER (WHERE error IS NULL), 0), 1)
+    AS success_rate,
+  (count(*) FILTER (WHERE error IS NULL AND NOT success)) = 0 AND (count(*) FILTER (WHERE error IS NOT NULL)) = 0
+    AS gate_passed
+FROM ({FULL_REFRESH_CHECKS_SQL})"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, data_dir, duck
 
-from carteira.operators import analytics, events, kpis, layers
+from carteira.operators import analytics, events, kpis, layers, quality
 from carteira.plans import jobs
 
 CASES = {
@@ -70,3 +70,23 @@ def test_job_matches_reference_sql(spark, name, folder):
     want = [tuple(r) for r in cur.fetchall()]
     assert df.columns == want_cols
     assert_same_rows(got, want, ordered=name in ORDERED and name != "loss_by_category")
+
+
+QUALITY_CASES = {
+    "quality_bronze": quality.QUALITY_BRONZE_SQL,
+    "quality_silver": quality.QUALITY_SILVER_SQL,
+    "quality_gold": quality.QUALITY_GOLD_SQL,
+    "full_refresh_run": quality.FULL_REFRESH_CHECKS_SQL,
+    "quality_gate": quality.QUALITY_GATE_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY_CASES))
+def test_quality_matches_reference_sql(spark, name):
+    path = data_dir("odd")
+    df = getattr(jobs, name)(spark, path)
+    got = [tuple(r) for r in df.collect()]
+    con = duck(path)
+    cur = con.execute(QUALITY_CASES[name])
+    assert df.columns == [d[0] for d in cur.description]
+    assert_same_rows(got, [tuple(r) for r in cur.fetchall()])
