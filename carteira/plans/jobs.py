@@ -383,3 +383,27 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitter_merchants(_chain(spark, data_dir).fact_transactions, 0.01)
+
+
+# --- models -------------------------------------------------------------------
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means behavioural segments of paying users."""
+    from carteira.operators import models
+
+    return models.user_segments(_chain(spark, data_dir).fact_transactions)
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user probability of not paying in the next 60 days."""
+    from carteira.operators import models
+
+    return models.churn_scores(_chain(spark, data_dir).fact_transactions)
+
+
+def tpv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume forecast per category for the next 30 days."""
+    from carteira.operators import models
+
+    return models.tpv_forecast(_chain(spark, data_dir).fact_transactions, 30)
