@@ -32,6 +32,16 @@ def rounded_ratio(num, den, places: int = 4) -> Column:
     return F.when(d > 0, F.round(_col(num) / d, places)).cast("double")
 
 
+def cashback_fee_ratio(cashback="cashback", fee="transaction_fee") -> Column:
+    """Cashback / fee, 4 decimals, only when the fee is positive."""
+    return rounded_ratio(cashback, fee)
+
+
+def cashback_tpv_ratio(cashback="cashback", amount="product_amount") -> Column:
+    """Cashback / amount, 4 decimals, only when the amount is positive."""
+    return rounded_ratio(cashback, amount)
+
+
 def safe_ratio(num, den) -> Column:
     """Unrounded num / den as a double; NULL when den is NULL or 0."""
     d = _col(den).cast("double")

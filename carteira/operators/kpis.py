@@ -122,29 +122,35 @@ def activation_by_user(dim: DataFrame) -> DataFrame:
     return dim.groupBy("user_id").agg(F.min("activation_date").alias("activation_date"))
 
 
-def executive_summary(fact: DataFrame, dim: DataFrame, as_of=None) -> DataFrame:
-    """The eleven dashboard KPIs in one row.
+def executive_summary(fact: DataFrame, dim: DataFrame, as_of=None, by=()) -> DataFrame:
+    """The eleven dashboard KPIs in one row (or one row per ``by`` group).
 
     new_user_share: active users activated in the calendar month of
-    ``as_of`` over active users; unmatched users are never new.
+    ``as_of`` over active users; a user's activation date is the earliest
+    over its dimension rows and unmatched users are never new.
     """
+    by = list(by)
     as_of_month = F.trunc(_as_of_col(as_of if as_of is not None else DEFAULT_AS_OF), "month")
-    partials = user_partials(fact)
+    partials = user_partials(fact, by)
     act = activation_by_user(dim)
     joined = partials.join(act, "user_id", "left").withColumn(
         "_new",
         F.when(F.col("user_id").isNotNull() & (month_start("activation_date") == as_of_month), F.lit(1)),
     )
-    agg = joined.agg(*rollup_measures(), F.count("_new").alias("_new_users"))
+    measures = [*rollup_measures(), F.count("_new").alias("_new_users")]
+    agg = joined.groupBy(*by).agg(*measures) if by else joined.agg(*measures)
     agg = agg.withColumn("new_user_share", safe_ratio("_new_users", "active_users"))
-    k = finish_kpis(agg, ["new_user_share"])
-    return k.select(*[c for c in KPI_COLUMNS if c != "transactions"], "new_user_share")
+    k = finish_kpis(agg, [*by, "new_user_share"])
+    return k.select(*by, *[c for c in KPI_COLUMNS if c != "transactions"], "new_user_share")
 
 
-def incentive_summary(fact: DataFrame) -> DataFrame:
-    """Incentive efficiency in one row, with a flag for cashback above fees."""
-    k = overall_kpis(fact)
+def incentive_summary(fact: DataFrame, by=()) -> DataFrame:
+    """Incentive efficiency in one row (or per ``by`` group), with a flag for
+    cashback above fees."""
+    by = list(by)
+    k = grouped_kpis(fact, by) if by else overall_kpis(fact)
     return k.select(
+        *by,
         "interchange",
         "cashback",
         "loyalty_points",
@@ -156,6 +162,35 @@ def incentive_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def _kpi(name: str):
+    def run(fact: DataFrame, by=()) -> DataFrame:
+        by = list(by)
+        k = grouped_kpis(fact, by) if by else overall_kpis(fact)
+        return k.select(*by, name)
+
+    run.__name__ = f"kpi_{name}"
+    run.__doc__ = f"The {name} KPI over the fact, overall or per ``by`` group."
+    return run
+
+
+kpi_tpv = _kpi("tpv")
+kpi_interchange = _kpi("interchange")
+kpi_cashback = _kpi("cashback")
+kpi_loyalty_points = _kpi("loyalty_points")
+kpi_net_revenue = _kpi("net_revenue")
+kpi_cashback_fee_ratio = _kpi("cashback_fee_ratio")
+kpi_cashback_tpv_ratio = _kpi("cashback_tpv_ratio")
+kpi_negative_share = _kpi("negative_share")
+kpi_active_users = _kpi("active_users")
+kpi_average_ticket = _kpi("average_ticket")
+
+
+def kpi_new_user_share(fact: DataFrame, dim: DataFrame, as_of=None, by=()) -> DataFrame:
+    """Share of active users activated in the month of ``as_of``."""
+    by = list(by)
+    return executive_summary(fact, dim, as_of, by).select(*by, "new_user_share")
+
+
 def loss_by_category(fact: DataFrame) -> DataFrame:
     """Categories ranked by their share of loss-making transactions."""
     k = grouped_kpis(fact, ["product_category"])
@@ -313,3 +348,26 @@ SELECT CAST(grouping(month, product_category, payment_method) AS INTEGER) AS gro
   count(DISTINCT user_id) AS active_users
 FROM f GROUP BY CUBE (month, product_category, payment_method)"""
 )
+
+
+def kpi_by_occupation(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """KPIs per user occupation (smallest occupation per user; unmatched users form the NULL group)."""
+    return kpis_by_user_attribute(fact, dim, "occupation")
+
+
+def kpi_by_device(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """KPIs per signup device (smallest device per user; unmatched users form the NULL group)."""
+    return kpis_by_user_attribute(fact, dim, "device")
+
+
+def daily_kpis(fact: DataFrame) -> DataFrame:
+    """KPIs per transaction date over the whole fact (every delivery counts)."""
+    return grouped_kpis(fact.where(F.col("transaction_date").isNotNull()), ["transaction_date"])
+
+
+KPI_BY_OCCUPATION_SQL = _by_user_attribute_sql("occupation")
+KPI_BY_DEVICE_SQL = _by_user_attribute_sql("device")
+DAILY_KPIS_SQL = (
+    LAYER_VIEWS_SQL
+    + f"SELECT transaction_date, {_kpi_measures_sql()} FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1"
+)

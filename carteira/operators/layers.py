@@ -21,7 +21,7 @@ from carteira.functions.cleaning import (
     normalize_state,
     uppercase_strings,
 )
-from carteira.functions.money import MONEY_SUM, net_revenue, rounded_ratio
+from carteira.functions.money import MONEY_SUM, cashback_fee_ratio, cashback_tpv_ratio, net_revenue
 
 DEFAULT_AT = _dt.datetime(2025, 8, 31, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
@@ -113,6 +113,26 @@ def stamp_layer(df: DataFrame, column: str, at=None) -> DataFrame:
     return df.withColumn(column, stamp_value(at))
 
 
+def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
+    """Remove stamps and scratch columns (absent names are ignored)."""
+    return df.drop(*cols)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns in one projection."""
+    return df.withColumnsRenamed(mapping)
+
+
+def select_columns(df: DataFrame, cols) -> DataFrame:
+    """Fixed, ordered output column list."""
+    return df.select(*cols)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """Number of rows as a one-row DataFrame."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
 def bronze_users(raw: DataFrame, at=None) -> DataFrame:
     """Raw users one to one, plus _bronze_ingestion_timestamp."""
     return stamp_layer(raw, BRONZE_STAMP, at)
@@ -140,7 +160,7 @@ def silver_users(
     upper-casing and states are matched before it.
     """
     require_columns(bronze, USER_RENAMES.keys(), "bronze users")
-    df = bronze.drop(BRONZE_STAMP).withColumnsRenamed(USER_RENAMES)
+    df = rename_columns(drop_columns(bronze, BRONZE_STAMP), USER_RENAMES)
     df = df.withColumns(
         {
             "phone": normalize_phone("phone"),
@@ -181,6 +201,11 @@ def user_lifetime_metrics(tx: DataFrame) -> DataFrame:
     )
 
 
+def enrich_users(users: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Left join of user rows to one metrics row per user_id."""
+    return users.join(metrics.where(F.col("user_id").isNotNull()), "user_id", "left")
+
+
 def dim_users(users: DataFrame, tx: DataFrame, at=None, fill_inactive: bool = False) -> DataFrame:
     """Gold user dimension: each silver user row with its lifetime metrics.
 
@@ -189,8 +214,7 @@ def dim_users(users: DataFrame, tx: DataFrame, at=None, fill_inactive: bool = Fa
     """
     require_columns(users, SILVER_USER_COLUMNS, "silver users")
     require_columns(tx, ["user_id", "product_amount", "cashback", "loyalty_points", "transaction_date"], "silver transactions")
-    metrics = user_lifetime_metrics(tx).where(F.col("user_id").isNotNull())
-    df = users.join(metrics, "user_id", "left").select(*SILVER_USER_COLUMNS, *USER_METRICS)
+    df = select_columns(enrich_users(users, user_lifetime_metrics(tx)), SILVER_USER_COLUMNS + USER_METRICS)
     if fill_inactive:
         df = df.fillna(0, subset=["tpv_lifetime", "total_cashback", "total_loyalty_points", "ticket_medio", "total_transactions"])
     return stamp_layer(df, GOLD_STAMP, at)
@@ -202,8 +226,8 @@ def fact_transactions(tx: DataFrame, at=None) -> DataFrame:
     return tx.select(
         *TRANSACTION_COLUMNS,
         net_revenue("transaction_fee", "cashback").alias("net_revenue"),
-        rounded_ratio("cashback", "transaction_fee").alias("cashback_fee_ratio"),
-        rounded_ratio("cashback", "product_amount").alias("cashback_tpv_ratio"),
+        cashback_fee_ratio("cashback", "transaction_fee").alias("cashback_fee_ratio"),
+        cashback_tpv_ratio("cashback", "product_amount").alias("cashback_tpv_ratio"),
         stamp_value(at).alias(GOLD_STAMP),
     )
 

@@ -16,7 +16,7 @@ the other tables are still checked.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +118,11 @@ def check_pair_greater(a: str, b: str, or_equal: bool = True) -> Check:
     return Check("pair_greater_or_equal" if or_equal else "pair_greater", a, other=b, or_equal=or_equal)
 
 
+def check_if_present(check: Check) -> Check:
+    """The same check, applied only when its column(s) exist."""
+    return replace(check, if_present=True)
+
+
 def evaluate_checks(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
     """Result rows of a table's checks (lazy).
 
@@ -206,6 +211,9 @@ def run_suites(
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+quality_isolated = run_suites
+
+
 def bronze_suite() -> dict[str, list[Check]]:
     """Bronze checks: ten in total (status only when the column exists)."""
     return {
@@ -221,7 +229,7 @@ def bronze_suite() -> dict[str, list[Check]]:
             check_not_null("user_id"),
             check_not_null("product_amount"),
             check_not_null("transaction_date"),
-            check_in_set("status", RAW_STATUSES, if_present=True),
+            check_if_present(check_in_set("status", RAW_STATUSES)),
         ],
     }
 
@@ -252,7 +260,7 @@ def silver_suite() -> dict[str, list[Check]]:
             check_not_null("user_id"),
             check_not_null("product_amount"),
             check_not_null("transaction_date"),
-            check_in_set("status", SILVER_STATUSES, if_present=True),
+            check_if_present(check_in_set("status", SILVER_STATUSES)),
         ],
     }
 

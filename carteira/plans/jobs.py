@@ -407,3 +407,20 @@ def tpv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from carteira.operators import models
 
     return models.tpv_forecast(_chain(spark, data_dir).fact_transactions, 30)
+
+
+# --- added reports ----------------------------------------------------------
+
+
+def kpi_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _chain(spark, data_dir)
+    return kpis.kpi_by_occupation(c.fact_transactions, c.dim_users)
+
+
+def kpi_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _chain(spark, data_dir)
+    return kpis.kpi_by_device(c.fact_transactions, c.dim_users)
+
+
+def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.daily_kpis(_chain(spark, data_dir).fact_transactions)

@@ -108,3 +108,6 @@ def layer_row_counts(spark: SparkSession, raw_users: DataFrame, raw_transactions
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("row_count").cast("bigint").alias("row_count"))
+
+
+run_pipeline = full_refresh_run

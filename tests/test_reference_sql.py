@@ -53,6 +53,9 @@ CASES = {
     "late_arrivals": events.LATE_ARRIVALS_SQL,
     "duplicate_transaction_ids": events.DUPLICATE_TRANSACTION_IDS_SQL,
     "duplicate_user_ids": events.DUPLICATE_USER_IDS_SQL,
+    "kpi_by_occupation": kpis.KPI_BY_OCCUPATION_SQL,
+    "kpi_by_device": kpis.KPI_BY_DEVICE_SQL,
+    "daily_kpis": kpis.DAILY_KPIS_SQL,
 }
 
 ORDERED = {"preview_rows", "loss_by_category", "category_distribution", "top_merchants_by_tpv", "loss_making_users"}
