@@ -289,20 +289,13 @@ def cohort_retention(fact: DataFrame, dim: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def _strictly_below(users: DataFrame, measure: str) -> DataFrame:
-    """Per distinct value of a user measure: users with a strictly smaller value,
-    and with a strictly larger one."""
-    counts = users.groupBy(measure).agg(F.count(F.lit(1)).alias("_w"))
-    cum = cumulative_weights(counts, [], measure, "_w")
-    return cum.select(measure, F.col("_below").alias(f"_{measure}_below"), (F.col("_total") - F.col("_through")).alias(f"_{measure}_above"))
-
-
 def rfm_scores(fact: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 per paying user.
 
     r = 1 + users strictly worse on the measure; score = 1 + floor(5 (r-1) / N).
-    The "strictly worse" counts come from distributed cumulative counts over
-    each measure's distinct values, never from a window over all users.
+    The three measures are stacked as groups of one distributed cumulative
+    count over their distinct values, so the "strictly worse" counts never
+    need a window over all users.
     """
     users = (
         fact.where(F.col("user_id").isNotNull())
@@ -315,25 +308,40 @@ def rfm_scores(fact: DataFrame, as_of=None) -> DataFrame:
         .where(F.col("_last").isNotNull())
         .select("user_id", F.datediff(_as_of(as_of), "_last").alias("recency_days"), "frequency", "monetary")
     )
+    value = "decimal(38,2)"
+    stacked = users.select(
+        "user_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("r").alias("_m"), F.col("recency_days").cast(value).alias("_v")),
+                F.struct(F.lit("f").alias("_m"), F.col("frequency").cast(value).alias("_v")),
+                F.struct(F.lit("m").alias("_m"), F.col("monetary").cast(value).alias("_v")),
+            )
+        ),
+    )
+    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_w"))
+    cum = cumulative_weights(counts, ["_m"], "_v", "_w")
+    # Worse means a larger recency, or a smaller frequency or spend.
+    worse = F.when(F.col("_m") == "r", F.col("_total") - F.col("_through")).otherwise(F.col("_below"))
     n = users.agg(F.count(F.lit(1))).scalar()
-    joined = (
-        users.join(_strictly_below(users, "recency_days"), "recency_days")
-        .join(_strictly_below(users, "frequency"), "frequency")
-        .join(_strictly_below(users, "monetary"), "monetary")
+    scored = stacked.join(cum.select("_m", "_v", worse.alias("_worse")), ["_m", "_v"]).withColumn(
+        "_score", (F.floor(F.col("_worse") * 5 / n) + 1).cast("int")
     )
-
-    def score(worse: str) -> Column:
-        return (F.floor(F.col(worse) * 5 / n) + 1).cast("int")
-
-    return joined.select(
+    per_user = scored.groupBy("user_id").agg(
+        F.max(F.when(F.col("_m") == "r", F.col("_score"))).alias("r_score"),
+        F.max(F.when(F.col("_m") == "f", F.col("_score"))).alias("f_score"),
+        F.max(F.when(F.col("_m") == "m", F.col("_score"))).alias("m_score"),
+    )
+    return users.join(per_user, "user_id").select(
         "user_id",
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint").alias("frequency"),
         "monetary",
-        score("_recency_days_above").alias("r_score"),
-        score("_frequency_below").alias("f_score"),
-        score("_monetary_below").alias("m_score"),
-    ).withColumn("rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")).alias("rfm"),
+    )
 
 
 def _fact_users(fact: DataFrame) -> DataFrame:

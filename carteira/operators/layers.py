@@ -322,3 +322,38 @@ PREVIEW_ROWS_SQL = (
     "product_category NULLS FIRST, product_name NULLS FIRST, merchant_name NULLS FIRST, payment_method NULLS FIRST, "
     "product_amount NULLS FIRST, transaction_fee NULLS FIRST, cashback NULLS FIRST, loyalty_points NULLS FIRST LIMIT 5"
 )
+
+BRONZE_USERS_SQL = "SELECT *, TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _bronze_ingestion_timestamp FROM raw_users"
+BRONZE_TRANSACTIONS_SQL = "SELECT *, TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _bronze_ingestion_timestamp FROM raw_transactions"
+SILVER_TRANSACTIONS_SQL = """
+SELECT upper(transaction_id) AS transaction_id, upper(user_id) AS user_id, transaction_date,
+  upper(product_category) AS product_category, upper(product_name) AS product_name,
+  upper(merchant_name) AS merchant_name, upper(payment_method) AS payment_method,
+  product_amount, transaction_fee, cashback, loyalty_points, upper(status) AS status, received_at,
+  TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _silver_processing_timestamp
+FROM raw_transactions"""
+
+CLEAN_PHONES_SQL = """
+WITH p AS (SELECT id_usuario, telefone, regexp_replace(telefone, '[^0-9]', '', 'g') AS d FROM raw_users)
+SELECT id_usuario, telefone, d AS phone_digits,
+  CASE WHEN d LIKE '550%' THEN '55' || substr(d, 4)
+       WHEN d LIKE '55%' AND length(d) IN (12, 13) THEN d
+       WHEN d LIKE '0%' AND length(d) IN (10, 11) THEN '55' || substr(d, 2)
+       WHEN length(d) IN (10, 11) THEN '55' || d ELSE d END AS phone_normalized,
+  CAST(CASE WHEN d LIKE '550%' THEN 1 WHEN d LIKE '55%' AND length(d) IN (12, 13) THEN 2
+       WHEN d LIKE '0%' AND length(d) IN (10, 11) THEN 3 WHEN length(d) IN (10, 11) THEN 4 ELSE 5 END AS INTEGER) AS rule
+FROM p"""
+
+USER_AGE_BANDS_SQL = """
+WITH a AS (SELECT id_usuario, data_nascimento, date_diff('day', data_nascimento, DATE '2025-08-31') / 365.25 AS age_years
+           FROM raw_users)
+SELECT id_usuario, data_nascimento, age_years,
+  CASE WHEN age_years < 18 THEN 'MENOR_18' WHEN age_years <= 25 THEN '18-25' WHEN age_years <= 35 THEN '26-35'
+       WHEN age_years <= 45 THEN '36-45' WHEN age_years <= 60 THEN '46-60' ELSE '60+' END AS faixa_etaria
+FROM a"""
+
+LAYER_ROW_COUNTS_SQL = """
+SELECT t.table_name, CASE WHEN t.table_name LIKE '%users' THEN (SELECT count(*) FROM raw_users)
+                          ELSE (SELECT count(*) FROM raw_transactions) END AS row_count
+FROM (VALUES ('raw.users'), ('raw.transactions'), ('bronze.users'), ('bronze.transactions'), ('silver.users'),
+             ('silver.transactions'), ('gold.dim_users'), ('gold.fact_transactions')) AS t(table_name)"""

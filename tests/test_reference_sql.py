@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, data_dir, duck
 
-from carteira.operators import analytics, events, kpis, layers, quality
+from carteira.operators import analytics, events, kpis, layers, profiling, quality
 from carteira.plans import jobs
 
 CASES = {
@@ -56,6 +56,14 @@ CASES = {
     "kpi_by_occupation": kpis.KPI_BY_OCCUPATION_SQL,
     "kpi_by_device": kpis.KPI_BY_DEVICE_SQL,
     "daily_kpis": kpis.DAILY_KPIS_SQL,
+    "column_profile": profiling.COLUMN_PROFILE_SQL,
+    "accepted_value_audit": profiling.ACCEPTED_VALUE_AUDIT_SQL,
+    "bronze_users": layers.BRONZE_USERS_SQL,
+    "bronze_transactions": layers.BRONZE_TRANSACTIONS_SQL,
+    "silver_transactions": layers.SILVER_TRANSACTIONS_SQL,
+    "clean_phones": layers.CLEAN_PHONES_SQL,
+    "user_age_bands": layers.USER_AGE_BANDS_SQL,
+    "layer_row_counts": layers.LAYER_ROW_COUNTS_SQL,
 }
 
 ORDERED = {"preview_rows", "loss_by_category", "category_distribution", "top_merchants_by_tpv", "loss_making_users"}
