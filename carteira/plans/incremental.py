@@ -7,58 +7,64 @@ writes the new state as a fresh version, and only then appends the run to the
 commit log.  A crash before the commit leaves the previous version current,
 so a restart resumes at the first uncommitted day; re-applying a committed
 batch changes nothing because "latest delivery" is an idempotent maximum.
+
+The state is bucketed by the upper-cased id, so a run shuffles only its own
+batch rows; the stored state is joined in place and written back in the same
+bucket layout.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from carteira.operators import layers
 from carteira.operators.events import batch_day, delivery_order
+from carteira.streaming.state import VersionedTable
 
-COMMIT_SCHEMA = StructType([StructField("version", IntegerType()), StructField("last_day", DateType())])
-
-
-def _paths(state_dir: str) -> tuple[str, str]:
-    return f"{state_dir}/commits", f"{state_dir}/state"
+_EPOCH = _dt.date(1970, 1, 1)
+STATE_KEY = "_key"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _state(spark: SparkSession, state_dir: str) -> VersionedTable:
+    return VersionedTable(spark, state_dir, key=STATE_KEY)
 
 
 def last_commit(spark: SparkSession, state_dir: str) -> tuple[int, _dt.date | None]:
     """(version, last committed batch day) of a state folder; (0, None) when new."""
-    commits, _ = _paths(state_dir)
-    if not _path_exists(spark, commits):
-        return 0, None
-    row = spark.read.schema(COMMIT_SCHEMA).parquet(commits).orderBy(F.col("version").desc()).first()
-    return (row["version"], row["last_day"]) if row else (0, None)
+    version, day = _state(spark, state_dir).last_commit()
+    return version, (_EPOCH + _dt.timedelta(days=day) if version > 0 else None)
 
 
-def _merge(state: DataFrame | None, batch: DataFrame, raw_columns: list[str], stamp) -> DataFrame:
+def _pick(df: DataFrame, raw_columns: list[str], new: int) -> Column:
+    order = delivery_order(raw_columns)
+    return F.struct(
+        *[F.col(f"`{c}`") for c in order],
+        F.lit(new).alias("_new"),
+        F.col("transaction_id").alias("_orig_id"),
+        F.col("_stamp"),
+    )
+
+
+def _merge(state: DataFrame | None, batch: DataFrame, raw_columns: list[str], stamp: Column) -> DataFrame:
     """Latest delivery per upper-cased id among stored and new raw rows.
 
     New rows carry this run's stamp; a stored row keeps its stamp only when
     it still wins.  Equal deliveries prefer the new row, matching "replaced
     by a row received at the same time or later".
     """
-    new = batch.select(*[F.col(f"`{c}`") for c in raw_columns]).withColumns(
-        {"_key": F.upper("transaction_id"), "_stamp": stamp, "_new": F.lit(1)}
-    )
-    rows = new if state is None else state.withColumn("_new", F.lit(0)).unionByName(new)
-    order = delivery_order(raw_columns)
-    pick = F.max(F.struct(*[F.col(f"`{c}`") for c in order], F.col("_new"), F.col("transaction_id").alias("_orig_id"), F.col("_stamp")))
-    best = rows.groupBy("_key").agg(pick.alias("_r"))
+    new = batch.withColumns({STATE_KEY: F.upper("transaction_id"), "_stamp": stamp})
+    best = new.groupBy(STATE_KEY).agg(F.max(_pick(new, raw_columns, 1)).alias("_r"))
+    if state is not None:
+        s = state.select(F.col(STATE_KEY).alias("_skey"), _pick(state, raw_columns, 0).alias("_sr"))
+        joined = s.join(best, s["_skey"] == best[STATE_KEY], "full_outer")
+        best = joined.select(
+            F.coalesce(STATE_KEY, "_skey").alias(STATE_KEY), F.greatest("_sr", "_r").alias("_r")
+        )
     return best.select(
-        "_key",
+        STATE_KEY,
         *[F.col("_r._orig_id").alias(c) if c == "transaction_id" else F.col(f"_r.`{c}`").alias(c) for c in raw_columns],
         F.col("_r._stamp").alias("_stamp"),
     )
@@ -79,8 +85,8 @@ def incremental_fact_merge(
     scheduler would between runs.
     """
     stamp = layers.stamp_value(at)
-    commits, state_root = _paths(state_dir)
-    version, done = last_commit(spark, state_dir)
+    table = _state(spark, state_dir)
+    _, done = last_commit(spark, state_dir)
     raw_columns = raw.columns
     landed = raw.withColumn("_batch", batch_day("received_at"))
     pending = landed.select("_batch").distinct()
@@ -91,22 +97,17 @@ def incremental_fact_merge(
     if max_runs is not None:
         runs = runs[:max_runs]
     for run in runs:
-        state = spark.read.parquet(f"{state_root}/v={version}") if version > 0 else None
         batch = landed.where(F.col("_batch").isin(run)).drop("_batch")
-        merged = _merge(state, batch, raw_columns, stamp)
-        version += 1
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={version}")
-        spark.createDataFrame([(version, run[-1])], COMMIT_SCHEMA).write.mode("append").parquet(commits)
+        merged = _merge(table.current(), batch, raw_columns, stamp)
+        table.commit(merged, (run[-1] - _EPOCH).days)
     return fact_from_state(spark, state_dir, raw_columns)
 
 
 def fact_from_state(spark: SparkSession, state_dir: str, raw_columns: list[str] | None = None) -> DataFrame:
     """The gold fact built from the latest committed state version."""
-    version, _ = last_commit(spark, state_dir)
-    _, state_root = _paths(state_dir)
-    if version == 0:
+    state = _state(spark, state_dir).current()
+    if state is None:
         raise FileNotFoundError(f"no committed fact state under {state_dir}")
-    state = spark.read.parquet(f"{state_root}/v={version}")
-    cols = raw_columns or [c for c in state.columns if c not in ("_key", "_stamp")]
+    cols = raw_columns or [c for c in state.columns if c not in (STATE_KEY, "_stamp")]
     silver = layers.silver_transactions(state.select(*cols, "_stamp"))
     return layers.fact_transactions(silver, at=F.col("_stamp")).select(*layers.FACT_COLUMNS)
