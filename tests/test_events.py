@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import uuid
 
-from conftest import assert_same_rows, data_dir
+from wallet_helpers import assert_same_rows, data_dir
 from pyspark.sql import functions as F
 
 from carteira.operators import events, layers

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import assert_same_rows, data_dir
+from wallet_helpers import assert_same_rows, data_dir
 
 from carteira.plans import pipeline, refresh
 from carteira.plans.chain import LayerChain

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from wallet_helpers import data_dir
 
 from carteira.operators import kpis
 from carteira.plans.chain import LayerChain

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck
+from wallet_helpers import assert_same_rows, data_dir, duck
 
 from carteira.operators import analytics, events, kpis, layers, profiling, quality
 from carteira.plans import jobs
