@@ -16,6 +16,7 @@ from carteira.functions.money import MONEY_DIFF, MONEY_SUM, month_start, safe_ra
 from carteira.operators.kpis import activation_by_user, one_row_per_user
 from carteira.operators.layers import LAYER_VIEWS_SQL
 from carteira.operators.ranking import cumulative_weights, lower_median, top_k_with_ties
+from carteira.operators.skew import salted_join
 
 
 def _as_of(as_of) -> Column:
@@ -289,7 +290,7 @@ def cohort_retention(fact: DataFrame, dim: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def rfm_scores(fact: DataFrame, as_of=None) -> DataFrame:
+def rfm_scores(fact: DataFrame, as_of=None, hot_rows: int = 1_000_000) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 per paying user.
 
     r = 1 + users strictly worse on the measure; score = 1 + floor(5 (r-1) / N).
@@ -324,7 +325,8 @@ def rfm_scores(fact: DataFrame, as_of=None) -> DataFrame:
     # Worse means a larger recency, or a smaller frequency or spend.
     worse = F.when(F.col("_m") == "r", F.col("_total") - F.col("_through")).otherwise(F.col("_below"))
     n = users.agg(F.count(F.lit(1))).scalar()
-    scored = stacked.join(cum.select("_m", "_v", worse.alias("_worse")), ["_m", "_v"]).withColumn(
+    ranks = cum.select("_m", "_v", "_w", worse.alias("_worse"))
+    scored = salted_join(stacked, ranks, ["_m", "_v"], "_w", hot_rows).withColumn(
         "_score", (F.floor(F.col("_worse") * 5 / n) + 1).cast("int")
     )
     per_user = scored.groupBy("user_id").agg(
@@ -467,25 +469,29 @@ def category_pair_affinity(fact: DataFrame, min_users: int = 1) -> DataFrame:
     )
 
 
-def spend_anomalies(fact: DataFrame, min_rows: int = 5, threshold: float = 3.0) -> DataFrame:
+def spend_anomalies(
+    fact: DataFrame, min_rows: int = 5, threshold: float = 3.0, hot_rows: int = 1_000_000
+) -> DataFrame:
     """Transactions whose amount is more than ``threshold`` population standard
     deviations above the user's own mean (users with >= ``min_rows`` amounts).
 
-    The per-user statistics are one row per user; joining them back to the
-    transactions is a plain equi-join that adaptive execution splits when one
-    user holds a large share of the rows.
+    The per-user statistics are one row per user.  Joining them back to the
+    transactions is salted for users with at least ``hot_rows`` observations,
+    so one account holding a large share of the payments is spread over many
+    tasks.
     """
-    obs = fact.where(F.col("user_id").isNotNull() & F.col("product_amount").isNotNull())
+    obs = fact.where(F.col("user_id").isNotNull() & F.col("product_amount").isNotNull()).select(
+        "transaction_id", "user_id", "transaction_date", "product_amount"
+    )
     amt = F.col("product_amount").cast("double")
     stats = (
         obs.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.avg(amt).alias("user_mean"), F.stddev_pop(amt).alias("user_std"))
         .where((F.col("_n") >= min_rows) & (F.col("user_std") > 0))
-        .drop("_n")
     )
     z = (F.col("product_amount").cast("double") - F.col("user_mean")) / F.col("user_std")
     return (
-        obs.join(stats, "user_id")
+        salted_join(obs, stats, ["user_id"], "_n", hot_rows)
         .select("transaction_id", "user_id", "transaction_date", "product_amount", "user_mean", "user_std", z.alias("z_score"))
         .where(F.col("z_score") > threshold)
     )
