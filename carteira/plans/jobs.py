@@ -144,6 +144,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each raw gender, state, occupation and income value is cleaned and whether it is accepted."""
     return profiling.accepted_value_audit(read_raw(spark, data_dir, "raw_users"))
 
 
@@ -157,15 +158,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the raw tables carry the columns and types the layer jobs need."""
     tables = {n: read_raw(spark, data_dir, n) for n in ("raw_users", "raw_transactions")}
     return profiling.schema_validation(spark, tables)
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once and how their copies differ."""
     return events.duplicate_transaction_ids(read_raw(spark, data_dir, "raw_transactions"))
 
 
 def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids registered more than once: exact copies vs conflicting registrations."""
     return events.duplicate_user_ids(read_raw(spark, data_dir, "raw_users"))
 
 
@@ -173,6 +177,7 @@ def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw transaction id: its latest delivery."""
     return events.dedupe_transactions(read_raw(spark, data_dir, "raw_transactions"))
 
 
@@ -186,10 +191,12 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business date: late records (beyond the 2-day grace) and the worst delay."""
     return events.late_arrivals(read_raw(spark, data_dir, "raw_transactions"))
 
 
 def current_transaction_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status per transaction from the status-change feed."""
     return events.current_transaction_status(read_raw(spark, data_dir, "status_updates"))
 
 
@@ -213,10 +220,12 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments still pending after status updates, with age and age bucket."""
     return events.pending_aging(_applied(spark, data_dir))
 
 
 def failed_rate_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure and reversal rates per payment method after status updates."""
     return events.failed_rate_by_payment_method(_applied(spark, data_dir))
 
 
@@ -240,148 +249,182 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven executive-dashboard KPIs in one row."""
     c = _chain(spark, data_dir)
     return kpis.executive_summary(c.fact_transactions, c.dim_users)
 
 
 def incentive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees, cashback, points, margin, ratios and loss share in one row."""
     return kpis.incentive_summary(_chain(spark, data_dir).fact_transactions)
 
 
 def loss_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories ranked by their share of loss-making transactions."""
     return kpis.loss_by_category(_chain(spark, data_dir).fact_transactions)
 
 
 def loss_by_income_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin loss per user income range."""
     c = _chain(spark, data_dir)
     return kpis.loss_by_income_range(c.fact_transactions, c.dim_users)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact transactions per product category, largest first."""
     return kpis.category_distribution(_chain(spark, data_dir).fact_transactions)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five repeatable sample rows of the gold fact."""
     return layers.preview(_chain(spark, data_dir).fact_transactions, 5)
 
 
 def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per calendar month."""
     return kpis.kpi_by_month(_chain(spark, data_dir).fact_transactions)
 
 
 def kpi_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per payment method."""
     return kpis.kpi_by_payment_method(_chain(spark, data_dir).fact_transactions)
 
 
 def kpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per user state."""
     c = _chain(spark, data_dir)
     return kpis.kpi_by_state(c.fact_transactions, c.dim_users)
 
 
 def kpi_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per user age band."""
     c = _chain(spark, data_dir)
     return kpis.kpi_by_age_band(c.fact_transactions, c.dim_users)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, margin and active users over every subset of month, category and method."""
     return kpis.kpi_cube(_chain(spark, data_dir).fact_transactions)
 
 
 def monthly_new_user_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's share of paying users activated that month."""
     c = _chain(spark, data_dir)
     return analytics.monthly_new_user_share(c.fact_transactions, c.dim_users)
 
 
 def rolling_7d_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and trailing seven-day distinct paying users."""
     return analytics.rolling_active_users(_chain(spark, data_dir).fact_transactions, 7)
 
 
 def amount_median_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median, min and max amount per category."""
     return analytics.amount_median_by_category(_chain(spark, data_dir).fact_transactions)
 
 
 def top_merchants_by_tpv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 merchants with the most volume and their share of it."""
     return analytics.top_merchants_by_tpv(_chain(spark, data_dir).fact_transactions, 20)
 
 
 def merchant_incentive_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose cashback exceeds the fees they earn."""
     return analytics.merchant_incentive_losses(_chain(spark, data_dir).fact_transactions)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most bought products per category, ties kept."""
     return analytics.top_products_per_category(_chain(spark, data_dir).fact_transactions, 5)
 
 
 def user_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending, cashback and margin per user and month."""
     return analytics.user_monthly_spend(_chain(spark, data_dir).fact_transactions)
 
 
 def running_user_tpv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and cumulative volume per user."""
     return analytics.running_user_tpv(_chain(spark, data_dir).fact_transactions)
 
 
 def user_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active days and mean/longest gap between a user's paying days."""
     return analytics.user_purchase_gaps(_chain(spark, data_dir).fact_transactions)
 
 
 def first_purchase_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category of each user's first purchase."""
     return analytics.first_purchase_category(_chain(spark, data_dir).fact_transactions)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly activation cohorts and the share paying in each later month."""
     c = _chain(spark, data_dir)
     return analytics.cohort_retention(c.fact_transactions, c.dim_users)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) per paying user."""
     return analytics.rfm_scores(_chain(spark, data_dir).fact_transactions)
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction users missing from the user dimension, with their volume."""
     c = _chain(spark, data_dir)
     return analytics.orphan_transactions(c.fact_transactions, c.dim_users)
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users without transactions and days since activation."""
     c = _chain(spark, data_dir)
     return analytics.inactive_users(c.dim_users, c.fact_transactions)
 
 
 def loss_making_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 users on whom the wallet loses most."""
     return analytics.loss_making_users(_chain(spark, data_dir).fact_transactions, 100)
 
 
 def payment_method_mix_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each age band's split of transactions across payment methods."""
     c = _chain(spark, data_dir)
     return analytics.payment_method_mix_by_age_band(c.fact_transactions, c.dim_users)
 
 
 def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of categories bought by the same users."""
     return analytics.category_pair_affinity(_chain(spark, data_dir).fact_transactions, 1)
 
 
 def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments far above the user's own usual amount (z-score above 3)."""
     return analytics.spend_anomalies(_chain(spark, data_dir).fact_transactions)
 
 
 def customer_profile_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users per state, gender and age band."""
     return analytics.customer_profile_mix(_chain(spark, data_dir).silver_users)
 
 
 def reconcile_dim_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact volume reconciled against dimension volume and orphan volume."""
     c = _chain(spark, data_dir)
     return analytics.reconcile_dim_fact(c.dim_users, c.fact_transactions)
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying users per day (HyperLogLog++)."""
     return approx.approx_daily_active_users(_chain(spark, data_dir).fact_transactions)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 amount per category."""
     return approx.approx_amount_quantiles(_chain(spark, data_dir).fact_transactions)
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants with at least 1% of the transactions."""
     return approx.heavy_hitter_merchants(_chain(spark, data_dir).fact_transactions, 0.01)
 
 
@@ -413,14 +456,17 @@ def tpv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per user occupation."""
     c = _chain(spark, data_dir)
     return kpis.kpi_by_occupation(c.fact_transactions, c.dim_users)
 
 
 def kpi_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per signup device."""
     c = _chain(spark, data_dir)
     return kpis.kpi_by_device(c.fact_transactions, c.dim_users)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment KPIs per transaction date."""
     return kpis.daily_kpis(_chain(spark, data_dir).fact_transactions)
