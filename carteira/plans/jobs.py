@@ -10,6 +10,7 @@ location, and return what they wrote.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from carteira.sources.tables import merge_into_table, read_raw, read_table, work
 
 DEFAULT_NAMESPACE = "carteira"
 
+log = logging.getLogger(__name__)
+
 
 def _chain(spark: SparkSession, data_dir: str) -> LayerChain:
     return LayerChain(spark, data_dir)
@@ -71,9 +74,15 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all six tables in layer order, then return silver and gold check results."""
+    """Rebuild all six tables in layer order, then return silver and gold check results.
+
+    The gate verdict is logged; ``python -m carteira.plans.refresh`` turns a
+    failed gate into a failed job.
+    """
     c = _chain(spark, data_dir)
     res = pipeline.full_refresh_run(spark, c.raw_users, c.raw_transactions, DEFAULT_NAMESPACE)
+    verdict = res.summary.first()
+    log.info("quality gate %s: %s", "passed" if verdict["gate_passed"] else "failed", verdict.asDict())
     return res.results
 
 
@@ -201,6 +210,7 @@ def current_transaction_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated transactions with the current status from the feed."""
     deduped = events.dedupe_transactions(read_raw(spark, data_dir, "raw_transactions"))
     current = events.current_transaction_status(read_raw(spark, data_dir, "status_updates"))
     return events.apply_status_updates(deduped, current)
