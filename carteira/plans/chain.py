@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carteira.operators import layers
-from carteira.sources.tables import read_raw
+from carteira.sources.tables import read_raw, read_table, table_name
 
 
 @dataclass
@@ -62,3 +62,42 @@ class LayerChain:
     @cached_property
     def fact_transactions(self) -> DataFrame:
         return layers.fact_transactions(self.silver_transactions, self.at)
+
+
+@dataclass
+class StoredLayers:
+    """The same layer outputs read from the tables a full refresh wrote.
+
+    Scheduled analytics should read these instead of rebuilding the layers
+    from raw data: each report then scans only the gold columns it needs.
+    """
+
+    spark: SparkSession
+    namespace: str
+
+    def _table(self, layer: str, table: str) -> DataFrame:
+        return read_table(self.spark, table_name(self.namespace, layer, table))
+
+    @property
+    def bronze_users(self) -> DataFrame:
+        return self._table("bronze", "users")
+
+    @property
+    def bronze_transactions(self) -> DataFrame:
+        return self._table("bronze", "transactions")
+
+    @property
+    def silver_users(self) -> DataFrame:
+        return self._table("silver", "users")
+
+    @property
+    def silver_transactions(self) -> DataFrame:
+        return self._table("silver", "transactions")
+
+    @property
+    def dim_users(self) -> DataFrame:
+        return self._table("gold", "dim_users")
+
+    @property
+    def fact_transactions(self) -> DataFrame:
+        return self._table("gold", "fact_transactions")

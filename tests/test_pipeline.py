@@ -38,3 +38,28 @@ def test_refresh_command_fails_the_gate_after_reporting(spark, capsys):
     code = refresh.main(["--data", data_dir("sf0.001"), "--namespace", "c" + uuid.uuid4().hex[:8]])
     assert code == 1
     assert "gate_passed" in capsys.readouterr().out
+
+
+def test_reports_run_on_stored_tables_like_on_the_chain(spark):
+    from carteira.operators import kpis
+    from carteira.plans.chain import StoredLayers
+
+    ns = "s" + uuid.uuid4().hex[:8]
+    chain = LayerChain(spark, data_dir("sf0.001"))
+    pipeline.write_layers(spark, chain.raw_users, chain.raw_transactions, ns)
+    stored = StoredLayers(spark, ns)
+    assert_same_rows(
+        [tuple(r) for r in kpis.kpi_by_state(stored.fact_transactions, stored.dim_users).collect()],
+        [tuple(r) for r in kpis.kpi_by_state(chain.fact_transactions, chain.dim_users).collect()],
+    )
+
+
+def test_run_command_writes_a_job_result(spark, scratch_dir):
+    import os
+
+    from carteira.plans import run
+
+    out = os.path.join(scratch_dir, "run-" + uuid.uuid4().hex)
+    assert "kpi_cube" in run.available_jobs()
+    assert run.main(["kpi_by_month", "--data", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
