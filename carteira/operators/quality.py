@@ -16,6 +16,7 @@ the other tables are still checked.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import PySparkException
@@ -191,6 +192,15 @@ def _error_row(table_name: str, exc: BaseException) -> tuple:
     return (table_name, None, None, None, None, False, msg)
 
 
+def _evaluate_isolated(table_name: str, source, checks: list[Check]) -> list[tuple]:
+    try:
+        df = source() if callable(source) else source
+        got = evaluate_checks(df, table_name, checks).orderBy("_pos").drop("_pos").collect()
+        return [tuple(r) for r in got]
+    except (PySparkException, ValueError, OSError) as exc:
+        return [_error_row(table_name, exc)]
+
+
 def run_suites(
     spark: SparkSession,
     suites: list[tuple[str, Callable[[], DataFrame] | DataFrame, list[Check]]],
@@ -199,16 +209,12 @@ def run_suites(
 
     Each table's few result rows are computed inside its own ``try``, so a
     table that cannot be read, or fails at run time, becomes one error row.
+    The tables are independent Spark jobs and are submitted concurrently;
+    rows come back in suite order.
     """
-    rows: list[tuple] = []
-    for table_name, source, checks in suites:
-        try:
-            df = source() if callable(source) else source
-            got = evaluate_checks(df, table_name, checks).orderBy("_pos").drop("_pos").collect()
-            rows.extend(tuple(r) for r in got)
-        except (PySparkException, ValueError, OSError) as exc:
-            rows.append(_error_row(table_name, exc))
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
+    with ThreadPoolExecutor(max_workers=max(1, len(suites))) as pool:
+        parts = list(pool.map(lambda suite: _evaluate_isolated(*suite), suites))
+    return spark.createDataFrame([row for part in parts for row in part], RESULT_SCHEMA)
 
 
 quality_isolated = run_suites

@@ -7,6 +7,7 @@ run after all writes; a failing check never blocks or undoes a write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,21 +41,36 @@ def write_layers(
     as_of=None,
     at=None,
 ) -> dict[str, str]:
-    """Write bronze, silver and gold tables in layer order; return their names."""
+    """Write bronze, silver and gold tables in layer order; return their names.
+
+    Each layer reads what the previous layer wrote.  The two tables of one
+    layer do not depend on each other and are written as concurrent jobs.
+    """
     names: dict[str, str] = {}
 
-    def write(layer: str, table: str, df: DataFrame) -> DataFrame:
+    def write(layer: str, table: str, build) -> DataFrame:
         key = f"{layer}.{table}"
-        names[key] = write_layer_table(spark, df, namespace, layer, table, layers.DESCRIPTIONS[key])
+        names[key] = write_layer_table(spark, build(), namespace, layer, table, layers.DESCRIPTIONS[key])
         return read_table(spark, names[key])
 
-    bu = write("bronze", "users", layers.bronze_users(raw_users, at))
-    bt = write("bronze", "transactions", layers.bronze_transactions(raw_transactions, at))
-    su = write("silver", "users", layers.silver_users(bu, as_of, at))
-    st = write("silver", "transactions", layers.silver_transactions(bt, at))
-    write("gold", "dim_users", layers.dim_users(su, st, at))
-    write("gold", "fact_transactions", layers.fact_transactions(st, at))
-    return names
+    def both(first, second):
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            a, b = pool.submit(write, *first), pool.submit(write, *second)
+            return a.result(), b.result()
+
+    bu, bt = both(
+        ("bronze", "users", lambda: layers.bronze_users(raw_users, at)),
+        ("bronze", "transactions", lambda: layers.bronze_transactions(raw_transactions, at)),
+    )
+    su, st = both(
+        ("silver", "users", lambda: layers.silver_users(bu, as_of, at)),
+        ("silver", "transactions", lambda: layers.silver_transactions(bt, at)),
+    )
+    both(
+        ("gold", "dim_users", lambda: layers.dim_users(su, st, at)),
+        ("gold", "fact_transactions", lambda: layers.fact_transactions(st, at)),
+    )
+    return {k: names[k] for k in (f"{layer}.{table}" for layer, table in LAYER_TABLES)}
 
 
 def _loader(spark: SparkSession, name: str):
