@@ -750,3 +750,48 @@ SELECT fact_tpv, dim_row_tpv, dim_tpv, orphan_tpv, fact_tpv - dim_tpv - orphan_t
   fact_tpv - dim_tpv - orphan_tpv = 0 AS balanced, dim_row_tpv - dim_tpv AS duplicate_overcount
 FROM ft, dr, du, o"""
 )
+
+
+def merchant_concentration(fact: DataFrame, tops=(0.01, 0.05, 0.10)) -> DataFrame:
+    """Per month: share of volume held by the top 1%, 5% and 10% of merchants.
+
+    Merchants (non-NULL names) are ranked within the month by volume, ties by
+    name; the top p% are the first ceil(p * merchants) of them.  Ranks come
+    from distributed cumulative counts, not from a window over a whole month.
+    """
+    per = (
+        fact.where(F.col("merchant_name").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy(month_start("transaction_date").alias("month"), "merchant_name")
+        .agg(F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("_tpv"))
+    )
+    ordered = per.withColumns({"_order": F.struct((-F.col("_tpv")).alias("neg_tpv"), F.col("merchant_name")), "_one": F.lit(1)})
+    ranked = cumulative_weights(ordered, ["month"], "_order", "_one")
+    measures = [
+        F.count(F.lit(1)).cast("bigint").alias("merchants"),
+        F.sum("_tpv").cast(MONEY_SUM).alias("tpv"),
+    ]
+    for p in tops:
+        top = F.col("_below") < F.ceil(F.col("_total") * F.lit(p))
+        measures.append(F.sum(F.when(top, F.col("_tpv"))).alias(f"_top{round(p * 100)}"))
+    agg = ranked.groupBy("month").agg(*measures)
+    return agg.select(
+        "month",
+        "merchants",
+        "tpv",
+        *[safe_ratio(F.coalesce(f"_top{round(p * 100)}", F.lit(0)), "tpv").alias(f"top{round(p * 100)}_share") for p in tops],
+    )
+
+
+MERCHANT_CONCENTRATION_SQL = (
+    LAYER_VIEWS_SQL
+    + """, m AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, merchant_name,
+             coalesce(sum(product_amount), 0) AS tpv
+           FROM fact WHERE merchant_name IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY tpv DESC, merchant_name) AS rn,
+        count(*) OVER (PARTITION BY month) AS n FROM m)
+SELECT month, count(*) AS merchants, sum(tpv) AS tpv,
+  CAST(coalesce(sum(tpv) FILTER (WHERE rn <= ceil(n * 0.01)), 0) AS DOUBLE) / nullif(CAST(sum(tpv) AS DOUBLE), 0) AS top1_share,
+  CAST(coalesce(sum(tpv) FILTER (WHERE rn <= ceil(n * 0.05)), 0) AS DOUBLE) / nullif(CAST(sum(tpv) AS DOUBLE), 0) AS top5_share,
+  CAST(coalesce(sum(tpv) FILTER (WHERE rn <= ceil(n * 0.10)), 0) AS DOUBLE) / nullif(CAST(sum(tpv) AS DOUBLE), 0) AS top10_share
+FROM r GROUP BY month"""
+)

@@ -480,3 +480,8 @@ def kpi_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment KPIs per transaction date."""
     return kpis.daily_kpis(_chain(spark, data_dir).fact_transactions)
+
+
+def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of volume held by the top 1%, 5% and 10% of merchants."""
+    return analytics.merchant_concentration(_chain(spark, data_dir).fact_transactions)

@@ -56,6 +56,7 @@ CASES = {
     "kpi_by_occupation": kpis.KPI_BY_OCCUPATION_SQL,
     "kpi_by_device": kpis.KPI_BY_DEVICE_SQL,
     "daily_kpis": kpis.DAILY_KPIS_SQL,
+    "merchant_concentration": analytics.MERCHANT_CONCENTRATION_SQL,
     "column_profile": profiling.COLUMN_PROFILE_SQL,
     "accepted_value_audit": profiling.ACCEPTED_VALUE_AUDIT_SQL,
     "bronze_users": layers.BRONZE_USERS_SQL,
