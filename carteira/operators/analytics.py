@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.cleaning import DEFAULT_AS_OF, _as_of_col
-from carteira.functions.money import MONEY_DIFF, MONEY_SUM, month_start, safe_ratio
+from carteira.functions.money import MONEY_DIFF, MONEY_SUM, money_sum, month_start, safe_ratio
 from carteira.operators.kpis import activation_by_user, one_row_per_user
 from carteira.operators.layers import LAYER_VIEWS_SQL
 from carteira.operators.ranking import cumulative_weights, lower_median, top_k_with_ties
@@ -113,9 +113,9 @@ def _merchant_totals(fact: DataFrame) -> DataFrame:
         .groupBy("merchant_name")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("tpv"),
-            F.coalesce(F.sum("transaction_fee"), F.lit(0)).cast(MONEY_SUM).alias("interchange"),
-            F.coalesce(F.sum("cashback"), F.lit(0)).cast(MONEY_SUM).alias("cashback"),
+            money_sum("product_amount").alias("tpv"),
+            money_sum("transaction_fee").alias("interchange"),
+            money_sum("cashback").alias("cashback"),
         )
     )
 
@@ -126,7 +126,7 @@ def top_merchants_by_tpv(fact: DataFrame, k: int = 20) -> DataFrame:
     ``orderBy().limit(k)`` runs as a distributed top-k; the total volume is a
     scalar subquery over the whole fact.
     """
-    total = fact.agg(F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM)).scalar()
+    total = fact.agg(money_sum("product_amount")).scalar()
     top = _merchant_totals(fact).orderBy(F.col("tpv").desc(), F.col("merchant_name").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("tpv").desc(), F.col("merchant_name").asc())).cast("int")
@@ -180,9 +180,9 @@ def user_monthly_spend(fact: DataFrame) -> DataFrame:
         .groupBy("user_id", month_start("transaction_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("tpv"),
-            F.coalesce(F.sum("cashback"), F.lit(0)).cast(MONEY_SUM).alias("cashback"),
-            F.coalesce(F.sum("transaction_fee"), F.lit(0)).cast(MONEY_SUM).alias("_fee"),
+            money_sum("product_amount").alias("tpv"),
+            money_sum("cashback").alias("cashback"),
+            money_sum("transaction_fee").alias("_fee"),
         )
     )
     return agg.select(
@@ -202,7 +202,7 @@ def running_user_tpv(fact: DataFrame) -> DataFrame:
         .groupBy("user_id", "transaction_date")
         .agg(
             F.count(F.lit(1)).alias("day_transactions"),
-            F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("day_tpv"),
+            money_sum("product_amount").alias("day_tpv"),
         )
     )
     w = Window.partitionBy("user_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -304,7 +304,7 @@ def rfm_scores(fact: DataFrame, as_of=None, hot_rows: int = 1_000_000) -> DataFr
         .agg(
             F.max("transaction_date").alias("_last"),
             F.count(F.lit(1)).alias("frequency"),
-            F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("monetary"),
+            money_sum("product_amount").alias("monetary"),
         )
         .where(F.col("_last").isNotNull())
         .select("user_id", F.datediff(_as_of(as_of), "_last").alias("recency_days"), "frequency", "monetary")
@@ -352,7 +352,7 @@ def _fact_users(fact: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("tpv"),
+            money_sum("product_amount").alias("tpv"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
@@ -385,8 +385,8 @@ def loss_making_users(fact: DataFrame, k: int = 100) -> DataFrame:
         fact.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            F.coalesce(F.sum("transaction_fee"), F.lit(0)).cast(MONEY_SUM).alias("interchange"),
-            F.coalesce(F.sum("cashback"), F.lit(0)).cast(MONEY_SUM).alias("cashback"),
+            money_sum("transaction_fee").alias("interchange"),
+            money_sum("cashback").alias("cashback"),
             F.count(F.lit(1)).alias("transactions"),
         )
         .withColumn("net_revenue", (F.col("interchange") - F.col("cashback")).cast(MONEY_DIFF))
@@ -510,7 +510,7 @@ def reconcile_dim_fact(dim: DataFrame, fact: DataFrame) -> DataFrame:
     known = dim.select(F.col("user_id").alias("_known")).distinct()
     matched = per_user.join(known, per_user["user_id"] == known["_known"], "left")
     fact_side = matched.agg(
-        F.coalesce(F.sum("_tpv"), F.lit(0)).cast(MONEY_SUM).alias("fact_tpv"),
+        money_sum("_tpv").alias("fact_tpv"),
         F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_tpv"))), F.lit(0)).cast(MONEY_SUM).alias("orphan_tpv"),
     )
     dim_row_tpv = dim.agg(F.coalesce(F.sum(F.coalesce("tpv_lifetime", F.lit(0))), F.lit(0)).cast("decimal(38,2)")).scalar()
@@ -762,7 +762,7 @@ def merchant_concentration(fact: DataFrame, tops=(0.01, 0.05, 0.10)) -> DataFram
     per = (
         fact.where(F.col("merchant_name").isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy(month_start("transaction_date").alias("month"), "merchant_name")
-        .agg(F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("_tpv"))
+        .agg(money_sum("product_amount").alias("_tpv"))
     )
     ordered = per.withColumns({"_order": F.struct((-F.col("_tpv")).alias("neg_tpv"), F.col("merchant_name")), "_one": F.lit(1)})
     ranked = cumulative_weights(ordered, ["month"], "_order", "_one")

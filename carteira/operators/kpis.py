@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions.cleaning import DEFAULT_AS_OF, _as_of_col
-from carteira.functions.money import MONEY_DIFF, MONEY_SUM, month_start, safe_ratio
+from carteira.functions.money import MONEY_DIFF, money_sum, month_start, safe_ratio
 from carteira.operators.layers import LAYER_VIEWS_SQL
 
 KPI_COLUMNS = [
@@ -59,9 +59,9 @@ def rollup_measures() -> list[Column]:
     """Aggregate expressions turning per-user partials into the KPI columns."""
     return [
         F.sum("_rows").alias("transactions"),
-        F.coalesce(F.sum("_tpv"), F.lit(0)).cast(MONEY_SUM).alias("tpv"),
-        F.coalesce(F.sum("_fee"), F.lit(0)).cast(MONEY_SUM).alias("interchange"),
-        F.coalesce(F.sum("_cb"), F.lit(0)).cast(MONEY_SUM).alias("cashback"),
+        money_sum("_tpv").alias("tpv"),
+        money_sum("_fee").alias("interchange"),
+        money_sum("_cb").alias("cashback"),
         F.coalesce(F.sum("_pts"), F.lit(0)).cast("bigint").alias("loyalty_points"),
         F.sum("_neg").alias("_neg"),
         F.sum("_ids").alias("_ids"),
@@ -248,9 +248,9 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     cubed = partials.cube(*dims).agg(
         F.grouping_id(*dims).cast("int").alias("grouping_level"),
         F.sum("_rows").cast("bigint").alias("transactions"),
-        F.coalesce(F.sum("_tpv"), F.lit(0)).cast(MONEY_SUM).alias("tpv"),
-        F.coalesce(F.sum("_fee"), F.lit(0)).cast(MONEY_SUM).alias("_fee"),
-        F.coalesce(F.sum("_cb"), F.lit(0)).cast(MONEY_SUM).alias("_cb"),
+        money_sum("_tpv").alias("tpv"),
+        money_sum("_fee").alias("_fee"),
+        money_sum("_cb").alias("_cb"),
         F.count_distinct("user_id").alias("active_users"),
     )
     return cubed.select(

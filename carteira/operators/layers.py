@@ -21,7 +21,7 @@ from carteira.functions.cleaning import (
     normalize_state,
     uppercase_strings,
 )
-from carteira.functions.money import MONEY_SUM, cashback_fee_ratio, cashback_tpv_ratio, net_revenue
+from carteira.functions.money import cashback_fee_ratio, cashback_tpv_ratio, money_sum, net_revenue
 
 DEFAULT_AT = _dt.datetime(2025, 8, 31, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
@@ -185,8 +185,8 @@ def user_lifetime_metrics(tx: DataFrame) -> DataFrame:
     """Per user: volume, cashback and points sums (0 when all NULL), row count,
     average ticket and first/last transaction date, in one aggregate."""
     m = tx.groupBy("user_id").agg(
-        F.coalesce(F.sum("product_amount"), F.lit(0)).cast(MONEY_SUM).alias("tpv_lifetime"),
-        F.coalesce(F.sum("cashback"), F.lit(0)).cast(MONEY_SUM).alias("total_cashback"),
+        money_sum("product_amount").alias("tpv_lifetime"),
+        money_sum("cashback").alias("total_cashback"),
         F.coalesce(F.sum("loyalty_points"), F.lit(0)).cast("bigint").alias("total_loyalty_points"),
         F.count(F.lit(1)).alias("total_transactions"),
         F.min("transaction_date").alias("first_transaction_date"),

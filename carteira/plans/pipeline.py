@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.operators import layers, quality
-from carteira.sources.tables import read_table, table_name, write_layer_table
+from carteira.sources.tables import ensure_schema, layer_database, read_table, table_name, write_layer_table
 
 LAYER_TABLES = [
     ("bronze", "users"),
@@ -47,6 +47,8 @@ def write_layers(
     layer do not depend on each other and are written as concurrent jobs.
     """
     names: dict[str, str] = {}
+    for layer in ("bronze", "silver", "gold"):
+        ensure_schema(spark, layer_database(namespace, layer))
 
     def write(layer: str, table: str, build) -> DataFrame:
         key = f"{layer}.{table}"
