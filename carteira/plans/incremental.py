@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.operators import layers
-from carteira.operators.events import batch_day, delivery_order
+from carteira.operators.events import _DELIVERY_ORDER_SQL, batch_day, delivery_order
+from carteira.operators.layers import _ratio4_sql
 from carteira.streaming.state import VersionedTable
 
 _EPOCH = _dt.date(1970, 1, 1)
@@ -111,3 +112,23 @@ def fact_from_state(spark: SparkSession, state_dir: str, raw_columns: list[str]
     cols = raw_columns or [c for c in state.columns if c not in (STATE_KEY, "_stamp")]
     silver = layers.silver_transactions(state.select(*cols, "_stamp"))
     return layers.fact_transactions(silver, at=F.col("_stamp")).select(*layers.FACT_COLUMNS)
+
+
+def _incremental_fact_sql() -> str:
+    return f"""
+WITH d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY upper(transaction_id) ORDER BY {_DELIVERY_ORDER_SQL}) AS rn
+    FROM raw_transactions) WHERE rn = 1)
+SELECT upper(transaction_id) AS transaction_id, upper(user_id) AS user_id, transaction_date,
+  upper(product_category) AS product_category, upper(product_name) AS product_name,
+  upper(merchant_name) AS merchant_name, upper(payment_method) AS payment_method,
+  product_amount, transaction_fee, cashback, loyalty_points, transaction_fee - cashback AS net_revenue,
+  {_ratio4_sql('cashback', 'transaction_fee')} AS cashback_fee_ratio,
+  {_ratio4_sql('cashback', 'product_amount')} AS cashback_tpv_ratio,
+  TIMESTAMPTZ '2025-08-31 00:00:00+00' AS _gold_processing_timestamp
+FROM d"""
+
+
+# Reference SQL (DuckDB) for the final fact state, used by tests to check the job.
+INCREMENTAL_FACT_MERGE_SQL = _incremental_fact_sql()

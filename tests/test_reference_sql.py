@@ -6,7 +6,7 @@ import pytest
 from wallet_helpers import assert_same_rows, data_dir, duck
 
 from carteira.operators import analytics, events, kpis, layers, profiling, quality
-from carteira.plans import jobs
+from carteira.plans import incremental, jobs
 
 CASES = {
     "silver_users": layers.SILVER_USERS_SQL,
@@ -57,6 +57,8 @@ CASES = {
     "kpi_by_device": kpis.KPI_BY_DEVICE_SQL,
     "daily_kpis": kpis.DAILY_KPIS_SQL,
     "merchant_concentration": analytics.MERCHANT_CONCENTRATION_SQL,
+    "incremental_fact_merge": incremental.INCREMENTAL_FACT_MERGE_SQL,
+    "schema_validation": profiling.SCHEMA_VALIDATION_SQL,
     "column_profile": profiling.COLUMN_PROFILE_SQL,
     "accepted_value_audit": profiling.ACCEPTED_VALUE_AUDIT_SQL,
     "bronze_users": layers.BRONZE_USERS_SQL,
