@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions.cleaning import (
+    STATE_TO_UF,
     age_band,
     clean_marital_status,
     normalize_gender,
@@ -239,8 +240,6 @@ def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
 
 
 def _state_case_sql(column: str) -> str:
-    from carteira.functions.cleaning import STATE_TO_UF
-
     arms = " ".join(f"WHEN '{name}' THEN '{uf}'" for name, uf in STATE_TO_UF.items())
     return f"coalesce(CASE {column} {arms} END, {column})"
 

@@ -14,8 +14,10 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carteira.operators import analytics, approx, events, kpis, layers, profiling, quality
+from carteira.functions.cleaning import age_band, age_years, digits_only, normalize_phone_digits, phone_rule
+from carteira.operators import analytics, approx, events, kpis, layers, models, profiling, quality
 from carteira.plans import incremental, pipeline
 from carteira.plans.chain import LayerChain
 from carteira.sources.tables import merge_into_table, read_raw, read_table, work_dir, write_layer_table
@@ -98,10 +100,6 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw user's phone: digits, normalized number and the rule that applied."""
-    from pyspark.sql import functions as F
-
-    from carteira.functions.cleaning import digits_only, normalize_phone_digits, phone_rule
-
     raw = read_raw(spark, data_dir, "raw_users")
     d = digits_only("telefone")
     return raw.select("id_usuario", "telefone", d.alias("phone_digits")).select(
@@ -115,8 +113,6 @@ def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw user's fractional age at the reference date and age band."""
-    from carteira.functions.cleaning import age_band, age_years
-
     raw = read_raw(spark, data_dir, "raw_users")
     return raw.select(
         "id_usuario",
@@ -241,8 +237,6 @@ def failed_rate_by_payment_method(spark: SparkSession, data_dir: str) -> DataFra
 
 def paid_only_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main KPIs over transactions whose current status is paid."""
-    from pyspark.sql import functions as F
-
     applied = _applied(spark, data_dir)
     paid = applied.where(F.lower(F.trim("status")) == "paid")
     return kpis.overall_kpis(paid, negative_col=(F.col("transaction_fee") - F.col("cashback")) < 0)
@@ -443,22 +437,16 @@ def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means behavioural segments of paying users."""
-    from carteira.operators import models
-
     return models.user_segments(_chain(spark, data_dir).fact_transactions)
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user probability of not paying in the next 60 days."""
-    from carteira.operators import models
-
     return models.churn_scores(_chain(spark, data_dir).fact_transactions)
 
 
 def tpv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume forecast per category for the next 30 days."""
-    from carteira.operators import models
-
     return models.tpv_forecast(_chain(spark, data_dir).fact_transactions, 30)
 
 
