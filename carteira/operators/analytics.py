@@ -795,3 +795,62 @@ SELECT month, count(*) AS merchants, sum(tpv) AS tpv,
   CAST(coalesce(sum(tpv) FILTER (WHERE rn <= ceil(n * 0.10)), 0) AS DOUBLE) / nullif(CAST(sum(tpv) AS DOUBLE), 0) AS top10_share
 FROM r GROUP BY month"""
 )
+
+
+def cashback_sensitivity(fact: DataFrame, min_cashback: float = 10.0, window_days: int = 30) -> DataFrame:
+    """Did a big cashback buy activity?  Per user, the ``window_days`` before
+    and after the first payment with cashback >= ``min_cashback``.
+
+    One row per non-NULL user with such a payment: the date of the first one
+    (``trigger_date``), and transactions, volume and net revenue in the
+    ``window_days`` days before it and in the ``window_days`` days from the
+    day after it.  The trigger day itself belongs to neither side.  Work runs
+    on per-user-day aggregates, so a hot account contributes at most one row
+    per day to the join.
+    """
+    rows = fact.where(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+    days = rows.groupBy("user_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("product_amount").alias("_tpv"),
+        F.sum("transaction_fee").alias("_fee"),
+        F.sum("cashback").alias("_cb"),
+        F.max("cashback").alias("_max_cb"),
+    )
+    triggers = (
+        days.where(F.col("_max_cb") >= F.lit(min_cashback))
+        .groupBy("user_id")
+        .agg(F.min("transaction_date").alias("trigger_date"))
+    )
+    offset = F.datediff("transaction_date", "trigger_date")
+    before = (offset < 0) & (offset >= -window_days)
+    after = (offset > 0) & (offset <= window_days)
+    joined = days.join(triggers, "user_id")
+
+    def side(cond, name):
+        return [
+            F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint").alias(f"transactions_{name}"),
+            F.coalesce(F.sum(F.when(cond, F.col("_tpv"))), F.lit(0)).cast(MONEY_SUM).alias(f"tpv_{name}"),
+            (
+                F.coalesce(F.sum(F.when(cond, F.col("_fee"))), F.lit(0)) - F.coalesce(F.sum(F.when(cond, F.col("_cb"))), F.lit(0))
+            ).cast(MONEY_DIFF).alias(f"net_revenue_{name}"),
+        ]
+
+    return joined.groupBy("user_id", "trigger_date").agg(*side(before, "before"), *side(after, "after"))
+
+
+CASHBACK_SENSITIVITY_SQL = (
+    LAYER_VIEWS_SQL
+    + """, f AS (SELECT * FROM fact WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+t AS (SELECT user_id, min(transaction_date) AS trigger_date FROM f WHERE cashback >= 10 GROUP BY user_id),
+j AS (SELECT f.*, t.trigger_date, date_diff('day', t.trigger_date, f.transaction_date) AS k FROM f JOIN t USING (user_id))
+SELECT user_id, trigger_date,
+  count(*) FILTER (WHERE k < 0 AND k >= -30) AS transactions_before,
+  coalesce(sum(product_amount) FILTER (WHERE k < 0 AND k >= -30), 0) AS tpv_before,
+  coalesce(sum(transaction_fee) FILTER (WHERE k < 0 AND k >= -30), 0)
+    - coalesce(sum(cashback) FILTER (WHERE k < 0 AND k >= -30), 0) AS net_revenue_before,
+  count(*) FILTER (WHERE k > 0 AND k <= 30) AS transactions_after,
+  coalesce(sum(product_amount) FILTER (WHERE k > 0 AND k <= 30), 0) AS tpv_after,
+  coalesce(sum(transaction_fee) FILTER (WHERE k > 0 AND k <= 30), 0)
+    - coalesce(sum(cashback) FILTER (WHERE k > 0 AND k <= 30), 0) AS net_revenue_after
+FROM j GROUP BY user_id, trigger_date"""
+)

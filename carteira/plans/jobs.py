@@ -473,3 +473,8 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of volume held by the top 1%, 5% and 10% of merchants."""
     return analytics.merchant_concentration(_chain(spark, data_dir).fact_transactions)
+
+
+def cashback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: activity in the 30 days before and after their first cashback of R$10 or more."""
+    return analytics.cashback_sensitivity(_chain(spark, data_dir).fact_transactions)

@@ -57,6 +57,7 @@ CASES = {
     "kpi_by_device": kpis.KPI_BY_DEVICE_SQL,
     "daily_kpis": kpis.DAILY_KPIS_SQL,
     "merchant_concentration": analytics.MERCHANT_CONCENTRATION_SQL,
+    "cashback_sensitivity": analytics.CASHBACK_SENSITIVITY_SQL,
     "incremental_fact_merge": incremental.INCREMENTAL_FACT_MERGE_SQL,
     "schema_validation": profiling.SCHEMA_VALIDATION_SQL,
     "column_profile": profiling.COLUMN_PROFILE_SQL,
