@@ -44,9 +44,13 @@ def ensure_schema(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Replace a table's rows and schema."""
-    df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(name)
+def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: str | None = None, buckets: int | None = None) -> None:
+    """Replace a table's rows and schema (optionally bucketed by one key column)."""
+    writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+    if bucket_by is not None:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(n, bucket_by)
+    writer.saveAsTable(name)
 
 
 def comment_table(spark: SparkSession, name: str, text: str) -> None:
@@ -106,7 +110,8 @@ def merge_into_table(
     inserted, other stored rows are kept.  The merged rows are materialized
     with ``checkpoint`` before the overwrite, because a table cannot be
     overwritten from a plan that still reads it.  Re-running with the same
-    updates leaves the table unchanged.
+    updates leaves the table unchanged.  The table is written bucketed by the
+    key, so the next merge shuffles only the updates.
     """
     database = layer_database(namespace, layer)
     name = table_name(namespace, layer, table)
@@ -118,6 +123,6 @@ def merge_into_table(
         merged = kept.unionByName(updates).checkpoint()
     else:
         merged = updates
-    overwrite_table(merged, name)
+    overwrite_table(merged, name, bucket_by=key)
     comment_table(spark, name, description)
     return spark.table(name)
