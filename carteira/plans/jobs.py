@@ -11,6 +11,8 @@ location, and return what they wrote.
 from __future__ import annotations
 
 import logging
+import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,12 +214,22 @@ def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.apply_status_updates(deduped, current)
 
 
+def _dataset_namespace(data_dir: str) -> str:
+    """Namespace of tables that accumulate state for one input folder."""
+    name = re.sub(r"[^0-9a-zA-Z]+", "_", os.path.basename(os.path.normpath(data_dir))).strip("_").lower()
+    return f"{DEFAULT_NAMESPACE}_{name or 'data'}"
+
+
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge current statuses into the deduplicated transactions table; return it."""
+    """Merge current statuses into the deduplicated transactions table; return it.
+
+    The merged table keeps state between runs, so it lives in a namespace of
+    its input folder: merging another data set never mixes in its rows.
+    """
     return merge_into_table(
         spark,
         _applied(spark, data_dir),
-        DEFAULT_NAMESPACE,
+        _dataset_namespace(data_dir),
         "silver",
         "transactions_current",
         "transaction_id",
