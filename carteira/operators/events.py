@@ -243,23 +243,6 @@ def batch_day(received_at) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
-__all__ = [
-    "RAW_TX_COLUMNS",
-    "apply_status_updates",
-    "batch_day",
-    "current_transaction_status",
-    "dedupe_transactions",
-    "duplicate_transaction_ids",
-    "duplicate_user_ids",
-    "failed_rate_by_payment_method",
-    "late_arrivals",
-    "pending_aging",
-    "pick_delivery",
-    "row_fingerprint",
-    "split_quarantine",
-]
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views raw_transactions and status_updates, used
 # by tests to check the jobs.
