@@ -118,3 +118,22 @@ def test_grouped_kpis_are_recomputed_per_group(gold):
     cube = kpis.kpi_cube(fact).collect()
     for level in range(8):
         assert sum(r["transactions"] for r in cube if r["grouping_level"] == level) == 5
+
+
+def test_grouped_summaries_add_up_to_the_overall_summary(spark):
+    from wallet_helpers import data_dir
+
+    from carteira.plans.chain import LayerChain
+
+    c = LayerChain(spark, data_dir("odd"))
+    overall = kpis.executive_summary(c.fact_transactions, c.dim_users).first()
+    per_method = kpis.executive_summary(c.fact_transactions, c.dim_users, by=["payment_method"]).collect()
+    assert sum(r["tpv"] for r in per_method) == overall["tpv"]
+    assert sum(r["cashback"] for r in per_method) == overall["cashback"]
+    assert all(r["new_user_share"] is None or 0 <= r["new_user_share"] <= 1 for r in per_method)
+    incentive = kpis.incentive_summary(c.fact_transactions, by=["product_category"]).collect()
+    assert sum(r["interchange"] for r in incentive) == overall["interchange"]
+    assert kpis.kpi_tpv(c.fact_transactions).first()["tpv"] == overall["tpv"]
+    assert {r["payment_method"] for r in kpis.kpi_active_users(c.fact_transactions, by=["payment_method"]).collect()} == {
+        r["payment_method"] for r in per_method
+    }
