@@ -61,5 +61,5 @@ def test_run_command_writes_a_job_result(spark, scratch_dir):
 
     out = os.path.join(scratch_dir, "run-" + uuid.uuid4().hex)
     assert "kpi_cube" in run.available_jobs()
-    assert run.main(["kpi_by_month", "--data", data_dir("sf0.001"), "--out", out]) == 0
+    assert run.main(["kpi_by_month", "--data", data_dir("sf0.001"), "--out", out, "--explain"]) == 0
     assert spark.read.parquet(out).count() > 0
