@@ -29,8 +29,8 @@ _EPOCH = _dt.date(1970, 1, 1)
 STATE_KEY = "_key"
 
 
-def _state(spark: SparkSession, state_dir: str) -> VersionedTable:
-    return VersionedTable(spark, state_dir, key=STATE_KEY)
+def _state(spark: SparkSession, state_dir: str, buckets: int | None = None) -> VersionedTable:
+    return VersionedTable(spark, state_dir, key=STATE_KEY, buckets=buckets)
 
 
 def last_commit(spark: SparkSession, state_dir: str) -> tuple[int, _dt.date | None]:
@@ -78,15 +78,17 @@ def incremental_fact_merge(
     at=None,
     days_per_run: int = 1,
     max_runs: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Apply uncommitted landing days to the fact state and return the fact.
 
     ``days_per_run`` groups consecutive batch days into one run (the result
     does not depend on the grouping); ``max_runs`` stops early, as a
-    scheduler would between runs.
+    scheduler would between runs.  ``buckets`` sizes the state's key buckets
+    (default: the session's shuffle partitions).
     """
     stamp = layers.stamp_value(at)
-    table = _state(spark, state_dir)
+    table = _state(spark, state_dir, buckets)
     _, done = last_commit(spark, state_dir)
     raw_columns = raw.columns
     landed = raw.withColumn("_batch", batch_day("received_at"))

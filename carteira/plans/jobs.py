@@ -22,7 +22,7 @@ from carteira.functions.cleaning import age_band, age_years, digits_only, normal
 from carteira.operators import analytics, approx, events, kpis, layers, models, profiling, quality
 from carteira.plans import incremental, pipeline
 from carteira.plans.chain import LayerChain
-from carteira.sources.tables import merge_into_table, read_raw, read_table, work_dir, write_layer_table
+from carteira.sources.tables import merge_into_table, read_raw, read_table, suggested_buckets, work_dir, write_layer_table
 
 DEFAULT_NAMESPACE = "carteira"
 
@@ -255,10 +255,14 @@ def paid_only_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact one landing day at a time in a fresh state folder."""
+    """Build the fact incrementally by landing day in a fresh state folder.
+
+    Landing days are applied in runs of 92 days (the final state does not
+    depend on how days are grouped into runs).
+    """
     state_dir = work_dir(spark, "incremental_fact", uuid.uuid4().hex)
     raw = read_raw(spark, data_dir, "raw_transactions")
-    return incremental.incremental_fact_merge(spark, raw, state_dir, days_per_run=31)
+    return incremental.incremental_fact_merge(spark, raw, state_dir, days_per_run=92, buckets=suggested_buckets(raw))
 
 
 # --- KPIs and reports -------------------------------------------------------
