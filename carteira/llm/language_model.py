@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -49,37 +50,51 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def gram_windows(numbers: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """All windows of ``size`` tokens that lie within one text; each text begins with an end token."""
-    windows = np.lib.stride_tricks.sliding_window_view(numbers, size) if len(numbers) >= size else np.empty((0, size), dtype=numbers.dtype)
+def gram_codes(numbers: np.ndarray, starts: np.ndarray, usable: np.ndarray, size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """A code, below 2 ** 63, and the position of every run of ``size`` usable tokens that lies within one text."""
+    count = max(0, len(numbers) - size + 1)
+    inside = np.ones(count, dtype=bool)
     crossing = (starts[1:, None] - np.arange(1, size)).ravel()
-    inside = np.ones(len(windows), dtype=bool)
-    inside[crossing[(crossing >= 0) & (crossing < len(windows))]] = False
-    return windows[inside]
+    inside[crossing[(crossing >= 0) & (crossing < count)]] = False
+    for at in range(size):
+        inside &= usable[at : at + count]
+    places = np.flatnonzero(inside)
+    codes = numbers[places].astype(np.int64)
+    for at in range(1, size):
+        if base ** (at + 1) >= 1 << 63:
+            codes = np.unique(codes, return_inverse=True)[1]
+        codes = codes * base + numbers[places + at]
+    return codes, places
+
+
+def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All token numbers of some texts, an end token before each, and where the texts start."""
+    first = np.zeros(1, dtype=np.int32)
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+    return np.concatenate([part for text in texts for part in (first, text)]), starts
 
 
-def count_chunk(texts: list[list[int]], words: list[bytes], share: float) -> pa.RecordBatch:
-    """Counts of all words, and of the longer n-grams with half of ``share`` in this chunk."""
-    numbers = np.array([number for text in texts for number in (0, *text)], dtype=np.int64)
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
-    total = len(numbers) - len(texts)
+def gram_rows(size: int, grams: list[bytes | None], keys: list[int] | np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"size": pa.array(np.full(len(counts), size, dtype=np.int32)), "key": pa.array(keys, pa.int64()), "count": pa.array(counts, pa.int64()), "gram": pa.array(grams, pa.binary())})
+
+
+def count_chunk(texts: list[np.ndarray], words: list[bytes], share: float) -> Iterator[pa.RecordBatch]:
+    """Counts of all words, and of the longer n-grams with half of ``share`` in this chunk.
+
+    Longer n-grams are looked for only where every word is frequent enough.
+    """
+    numbers, starts = joined(texts)
+    least = share * (len(numbers) - len(texts)) / 2
     counts = np.bincount(numbers, minlength=len(words))
     counts[0] -= len(texts)
-    least = share * total / 2
-    rows = [(1, word_key(word), int(count), word if count >= least else None) for word, count in zip(words, counts.tolist(), strict=True) if count]
+    often = counts >= least
+    yield gram_rows(1, [word if frequent else None for word, frequent in zip(words, often.tolist(), strict=True)], np.fromiter(map(word_key, words), np.int64, len(words)), counts)
     for size in range(2, ORDER + 1):
-        windows = gram_windows(numbers, starts, size)
-        packed = windows[:, 0]
-        for at in range(1, size):
-            if len(words) ** (at + 1) >= 1 << 63:
-                packed = np.unique(packed, return_inverse=True)[1]
-            packed = packed * len(words) + windows[:, at]
-        _, first, times = np.unique(packed, return_index=True, return_counts=True)
-        often = times >= least
-        for gram, count in zip(windows[first[often]].tolist(), times[often].tolist(), strict=True):
-            text = b"\n".join(words[number] for number in gram)
-            rows.append((size, word_key(text), count, text))
-    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["size", "key", "count", "gram"])
+        codes, places = gram_codes(numbers, starts, often[numbers], size, len(words))
+        _, first, times = np.unique(codes, return_index=True, return_counts=True)
+        kept = times >= least
+        grams = [b"\n".join([words[number] for number in numbers[place : place + size]]) for place in places[first[kept]].tolist()]
+        yield gram_rows(size, grams, list(map(word_key, grams)), times[kept])
 
 
 def count_grams(texts: DataFrame, share: float) -> DataFrame:
@@ -92,14 +107,15 @@ def count_grams(texts: DataFrame, share: float) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 numbers[END]
-                chunk.append(list(map(numbers.__getitem__, tokens(text.as_py()))))
+                words = tokens(text.as_py())
+                chunk.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 size += len(chunk[-1])
                 if size >= CHUNK_TOKENS:
-                    yield count_chunk(chunk, list(numbers), share)
+                    yield from count_chunk(chunk, list(numbers), share)
                     numbers.clear()
                     chunk, size = [], 0
         if chunk:
-            yield count_chunk(chunk, list(numbers), share)
+            yield from count_chunk(chunk, list(numbers), share)
 
     return texts.select("text").mapInArrow(count, "size int, key long, count long, gram binary")
 
@@ -118,15 +134,14 @@ def recount_grams(texts: DataFrame, words: list[bytes], grams: list[tuple[int, .
             codes[size] = sum((table[:, at] * (rare + 1) ** (size - 1 - at) for at in range(size)), np.zeros(len(table), dtype=np.int64))
         totals = {size: np.zeros(len(code), dtype=np.int64) for size, code in codes.items()}
         for batch in batches:
-            texts = [[0, *(number.get(word, rare) for word in tokens(text.as_py()))] for text in batch["text"]]
-            stream = np.array([token for text in texts for token in text], dtype=np.int64)
-            starts = np.cumsum([0, *map(len, texts)])[:-1]
-            for size, code in codes.items():
-                if len(code) and len(stream) >= size:
-                    windows = gram_windows(stream, starts, size)
-                    packed = sum(windows[:, at] * (rare + 1) ** (size - 1 - at) for at in range(size))
-                    at = np.minimum(np.searchsorted(code, packed), len(code) - 1)
-                    totals[size] += np.bincount(at[code[at] == packed], minlength=len(code))
+            for start in range(0, batch.num_rows, 1000):
+                split = [tokens(text.as_py()) for text in batch["text"][start : start + 1000]]
+                stream, starts = joined([np.fromiter(map(number.get, text, repeat(rare)), np.int32, len(text)) for text in split])
+                for size, code in codes.items():
+                    if len(code):
+                        found, _ = gram_codes(stream, starts, stream != rare, size, rare + 1)
+                        at = np.minimum(np.searchsorted(code, found), len(code) - 1)
+                        totals[size] += np.bincount(at[code[at] == found], minlength=len(code))
         for size, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.record_batch({"size": pa.array(np.full(len(seen), size, dtype=np.int32)), "at": pa.array(seen), "count": pa.array(total[seen])})
