@@ -55,8 +55,9 @@ def train(samples: Iterable[tuple[bytes, int]], steps: int = 150, rate: float =
     score is zero.
     """
     texts, labels = [], []
+    once: dict[bytes, bytes] = {}
     for text, label in samples:
-        texts.append([sentence.split() for sentence in text.translate(SENTENCES).split(b"\n")])
+        texts.append([[once.setdefault(word, word) for word in sentence.split()] for sentence in text.translate(SENTENCES).split(b"\n")])
         labels.append(label)
     toxic = np.array(labels, dtype=float)
     counts = Counter(word for text in texts for word in {word for sentence in text for word in sentence})
@@ -113,7 +114,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, sample_documents: int =
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     sample = docs.select("doc_id", text.alias("text")).where(F.octet_length("text") <= longest_bytes).join(F.broadcast(picked), F.col("doc_id") == F.col("_label_id"))
     rows = sample.select("doc_id", "text", "toxic").collect()
-    return train((bytes(row["text"]), row["toxic"]) for row in sorted(rows, key=lambda row: (row["doc_id"], row["toxic"])))
+    rows.sort(key=lambda row: (row["doc_id"], row["toxic"]))
+    return train((bytes(row["text"]), row["toxic"]) for row in rows)
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, offending: float = 0.5) -> DataFrame:
