@@ -41,22 +41,24 @@ def _day_span(fact: DataFrame) -> DataFrame:
 def rolling_active_users(fact: DataFrame, window_days: int = 7) -> DataFrame:
     """Daily and trailing-window distinct paying users for every day of the span.
 
-    Each distinct user-day is spread to the days whose trailing window it
-    falls in, then users are counted per day: exact, and every task holds a
-    bounded slice of (day, user) pairs.
+    An active day makes its user count from then until the window has passed
+    or the user's next active day takes over.  So each user-day adds one user on
+    its day and takes one away where its turn ends; a running total of these
+    daily changes is the number of distinct users.
     """
-    ud = _user_days(fact).select("user_id", "transaction_date")
-    daily = ud.groupBy(F.col("transaction_date").alias("day")).agg(F.count(F.lit(1)).alias("active_users_1d"))
-    spread = ud.select(
-        "user_id",
-        F.explode(F.sequence("transaction_date", F.date_add("transaction_date", window_days - 1))).alias("day"),
-    )
-    trailing = spread.groupBy("day").agg(F.count_distinct("user_id").alias("active_users_7d"))
-    days = _day_span(fact)
-    return days.join(daily, "day", "left").join(trailing, "day", "left").select(
+    following = F.lead("transaction_date").over(Window.partitionBy("user_id").orderBy("transaction_date"))
+    turns = _user_days(fact).select("transaction_date", F.least(following, F.date_add("transaction_date", window_days)).alias("_end"))
+
+    def change(day: str, starts: int, ends: int) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(starts).alias("_starts"), F.lit(ends).alias("_ends"))
+
+    changes = turns.select(F.inline(F.array(change("transaction_date", 1, 0), change("_end", 0, 1))))
+    daily = changes.groupBy("day").agg(F.sum("_starts").alias("_starts"), F.sum("_ends").alias("_ends"))
+    running = F.sum(F.coalesce("_starts", F.lit(0)) - F.coalesce("_ends", F.lit(0))).over(Window.orderBy("day"))
+    return _day_span(fact).join(daily, "day", "left").select(
         "day",
-        F.coalesce("active_users_1d", F.lit(0)).cast("bigint").alias("active_users_1d"),
-        F.coalesce("active_users_7d", F.lit(0)).cast("bigint").alias("active_users_7d"),
+        F.coalesce("_starts", F.lit(0)).cast("bigint").alias("active_users_1d"),
+        running.cast("bigint").alias("active_users_7d"),
     )
 
 
@@ -797,6 +799,41 @@ FROM r GROUP BY month"""
 )
 
 
+def incentive_roi_by_category(fact: DataFrame, window_days: int = 30) -> DataFrame:
+    """What a user's first cashback in a category changed, per real spent.
+
+    Compares each such user's payments in all categories in the ``window_days``
+    before and after that day; only days with both windows inside the data
+    count.  Payments are first summed per user and day, so the join meets a few
+    hundred rows for a user at most.
+    """
+    rows = fact.where(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+    nothing = F.lit(0).cast("decimal(28,2)")
+    days = rows.groupBy("user_id", F.col("transaction_date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        (F.coalesce(F.sum("transaction_fee"), nothing) - F.coalesce(F.sum("cashback"), nothing)).alias("_margin"),
+    )
+    given = rows.where("cashback > 0").groupBy("user_id", "product_category", "transaction_date").agg(F.sum("cashback").alias("_spent"))
+    first = given.groupBy("user_id", "product_category").agg(F.min("transaction_date").alias("_on"), F.min_by("_spent", "transaction_date").alias("_spent"))
+    span = rows.agg(F.min("transaction_date").alias("_lo"), F.max("transaction_date").alias("_hi"))
+    counted = first.join(F.broadcast(span), (F.date_sub("_on", window_days) >= F.col("_lo")) & (F.date_add("_on", window_days) <= F.col("_hi"))).drop("_lo", "_hi")
+    offset = F.date_diff("_day", "_on")
+    near = counted.join(days, "user_id").where(F.abs(offset) <= window_days)
+
+    def measured(side: Column, name: str) -> list[Column]:
+        return [F.coalesce(F.sum(F.when(side, F.col("_rows"))), F.lit(0)).alias(f"transactions_{name}"), F.coalesce(F.sum(F.when(side, F.col("_margin"))), nothing).alias(f"margin_{name}")]
+
+    per_user = near.groupBy("user_id", "product_category").agg(F.first("_spent").alias("_spent"), *measured(offset < 0, "before"), *measured(offset > 0, "after"))
+    total = per_user.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("_spent").cast("decimal(28,2)").alias("cashback_spent"),
+        *[F.sum(f"transactions_{name}").cast("bigint").alias(f"transactions_{name}") for name in ("before", "after")],
+        *[F.sum(f"margin_{name}").cast("decimal(29,2)").alias(f"margin_{name}") for name in ("before", "after")],
+    )
+    gained = (F.col("margin_after") - F.col("margin_before")).cast("decimal(30,2)")
+    return total.withColumns({"incremental_margin": gained, "roi": gained.cast("double") / F.col("cashback_spent").cast("double")})
+
+
 def cashback_sensitivity(fact: DataFrame, min_cashback: float = 10.0, window_days: int = 30) -> DataFrame:
     """Did a big cashback buy activity?  Per user, the ``window_days`` before
     and after the first payment with cashback >= ``min_cashback``.

@@ -1,25 +1,29 @@
 """Cheap estimates with stated error bounds.
 
 Each estimate is a mergeable sketch evaluated as a normal aggregate, so it is
-computed map-side and merged after the shuffle: HyperLogLog++ for distinct
-users, a Greenwald-Khanna summary for quantiles.
+computed map-side and merged after the shuffle: HyperLogLog for distinct
+users, a Greenwald-Khanna summary for quantiles, a frequent-items sketch for
+heavy hitters.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_daily_active_users(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying users per day (relative standard deviation ``rsd``).
+def approx_daily_active_users(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct paying users per day, from a sketch of 2 ** ``precision`` cells.
 
-    At rsd 1% the 5% error bound is five standard deviations away.
+    At 14 the relative standard deviation is below 1%, so an error of 5% is
+    over five standard deviations away; small counts are nearly exact.
     """
     return (
         fact.where(F.col("transaction_date").isNotNull())
         .groupBy("transaction_date")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("bigint").alias("approx_users"))
     )
 
 
@@ -45,13 +49,17 @@ def approx_amount_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFram
 def heavy_hitter_merchants(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchants holding at least ``share`` of the transactions with a merchant.
 
-    Counts are map-side combined per merchant in the same pass that counts
-    the total, so each merchant's count is exact, which is within any error
-    bound; the threshold is a scalar subquery.
+    One aggregate counts the rows and keeps a frequent-items sketch of 100 /
+    ``share`` tracked merchants, so counts are off by a few hundredths of the
+    threshold at most.  Merchants from three quarters of the threshold up are
+    returned: none at the threshold is missed, none below half of it appears.
     """
-    named = fact.where(F.col("merchant_name").isNotNull())
-    counts = named.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("approx_transactions"))
-    n = named.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("approx_transactions") >= n * F.lit(share)).select(
-        "merchant_name", F.col("approx_transactions").cast("bigint").alias("approx_transactions")
+    at_most = math.ceil(4 / (3 * share))
+    found = fact.where(F.col("merchant_name").isNotNull()).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(merchant_name, {at_most}, {min(1_000_000, 100 * at_most)})").alias("_top")
+    )
+    return (
+        found.select("_n", F.inline("_top"))
+        .where(F.col("count") >= F.col("_n") * F.lit(0.75 * share))
+        .select(F.col("item").alias("merchant_name"), F.col("count").cast("bigint").alias("approx_transactions"))
     )

@@ -187,13 +187,14 @@ def failed_rate_by_payment_method(applied: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent hashes (96 bits) of a whole row; NULLs hash alike.
+    """Two independent hashes (96 bits) of a whole row and of where its NULLs are.
 
     Rows are only compared within one id, so a fingerprint clash would need
     two different copies of the same id to collide on both hashes.
     """
     cols = [_q(c) for c in df.columns]
-    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+    nulls = [c.isNull() for c in cols]
+    return [F.xxhash64(*cols, *nulls).alias("_h1"), F.hash(*cols, *nulls).alias("_h2")]
 
 
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def user_partials(fact: DataFrame, group_cols=(), negative_col: Column | None =
 def rollup_measures() -> list[Column]:
     """Aggregate expressions turning per-user partials into the KPI columns."""
     return [
-        F.sum("_rows").alias("transactions"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("transactions"),
         money_sum("_tpv").alias("tpv"),
         money_sum("_fee").alias("interchange"),
         money_sum("_cb").alias("cashback"),

@@ -80,8 +80,7 @@ DESCRIPTIONS = {
     "silver.users": "Cleaned users: English column names, normalized phone, gender, marital status and state, "
     "an age band, and upper-cased text.",
     "silver.transactions": "Payment records restamped with every text column upper-cased.",
-    "gold.dim_users": "User dimension: profile attributes with lifetime payment metrics (TPV, cashback, "
-    "loyalty points, average ticket, first and last transaction) and the age band.",
+    "gold.dim_users": "One row per registered user: who they are, and what all their payments add up to.",
     "gold.fact_transactions": "Transaction fact with net revenue and cashback ratios.",
 }
 

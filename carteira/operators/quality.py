@@ -19,6 +19,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ class Check:
             if self.hi is not None:
                 cond = cond | (c > F.lit(self.hi))
             return c.isNotNull() & cond
-        if self.check == "pair_greater_or_equal":
+        if self.check in ("pair_greater_or_equal", "pair_greater"):
             o = F.col(f"`{self.other}`")
             return (c < o) if self.or_equal else (c <= o)
         raise ValueError(f"unknown row check {self.check}")
@@ -197,7 +198,7 @@ def _evaluate_isolated(table_name: str, source, checks: list[Check]) -> list[tup
         df = source() if callable(source) else source
         got = evaluate_checks(df, table_name, checks).orderBy("_pos").drop("_pos").collect()
         return [tuple(r) for r in got]
-    except (PySparkException, ValueError, OSError) as exc:
+    except (PySparkException, Py4JJavaError, ValueError, OSError) as exc:
         return [_error_row(table_name, exc)]
 
 

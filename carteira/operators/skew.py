@@ -2,9 +2,10 @@
 
 ``salted_join`` joins a large table to a table with one row per key that
 also knows how many large-side rows each key has.  Keys above ``hot_rows``
-are split: their small-side row is replicated ``salts`` times and their
-large-side rows are spread over the copies by a deterministic salt, so no
-task receives more than about ``hot_rows / salts`` rows of one key.
+are split: their small-side row is replicated once per ``hot_rows`` rows and
+their large-side rows are spread over the copies by a deterministic salt, so
+no task receives more than about ``hot_rows`` rows of one key, however many
+the key has.
 
 Only the list of hot keys is broadcast, and its size is bounded: at most
 (total large-side rows) / ``hot_rows`` keys can reach the threshold.
@@ -22,7 +23,6 @@ def salted_join(
     keys: list[str],
     weight: str,
     hot_rows: int = 1_000_000,
-    salts: int = 32,
 ) -> DataFrame:
     """Inner equi-join of ``big`` to ``small`` (one row per key) on ``keys``.
 
@@ -31,10 +31,11 @@ def salted_join(
     routes every row exactly as before.
     """
     is_hot = F.col(weight) >= hot_rows
-    hot_keys = small.where(is_hot).select(*keys).withColumn("_hot", F.lit(True))
+    salts = F.ceil(F.col(weight) / F.lit(hot_rows)).cast("int") + 1
+    hot_keys = small.where(is_hot).select(*keys, salts.alias("_hot"))
     flagged = big.join(F.broadcast(hot_keys), keys, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salts))).otherwise(0)
+    salt = F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.col("_hot"))).otherwise(0)
     salted_big = flagged.withColumn("_salt", salt.cast("int")).drop("_hot")
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), salts - 1)).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_salt", F.explode(copies))
     return salted_big.join(salted_small, [*keys, "_salt"]).drop("_salt")

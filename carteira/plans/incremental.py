@@ -39,6 +39,16 @@ def last_commit(spark: SparkSession, state_dir: str) -> tuple[int, _dt.date | No
     return version, (_EPOCH + _dt.timedelta(days=day) if version > 0 else None)
 
 
+def _midnight(day: _dt.date) -> Column:
+    """The instant at which a UTC day begins; a plain bound that reaches the scan."""
+    return F.lit(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc))
+
+
+def landed_between(raw: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Records that landed from the start of one UTC day to the end of another."""
+    return raw.where((F.col("received_at") >= _midnight(first)) & (F.col("received_at") < _midnight(last + _dt.timedelta(days=1))))
+
+
 def _pick(df: DataFrame, raw_columns: list[str], new: int) -> Column:
     order = delivery_order(raw_columns)
     return F.struct(
@@ -94,13 +104,13 @@ def incremental_fact_merge(
     landed = raw.withColumn("_batch", batch_day("received_at"))
     pending = landed.select("_batch").distinct()
     if done is not None:
-        pending = pending.where(F.col("_batch") > F.lit(done))
+        pending = landed.where(F.col("received_at") >= _midnight(done + _dt.timedelta(days=1))).select("_batch").distinct()
     days = [r["_batch"] for r in pending.orderBy("_batch").collect()]
     runs = [days[i : i + days_per_run] for i in range(0, len(days), days_per_run)]
     if max_runs is not None:
         runs = runs[:max_runs]
     for run in runs:
-        batch = landed.where(F.col("_batch").isin(run)).drop("_batch")
+        batch = landed_between(raw, run[0], run[-1])
         merged = _merge(table.current(), batch, raw_columns, stamp)
         table.commit(merged, (run[-1] - _EPOCH).days)
     return fact_from_state(spark, state_dir, raw_columns)

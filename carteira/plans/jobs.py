@@ -10,9 +10,9 @@ location, and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
     res = pipeline.full_refresh_run(spark, c.raw_users, c.raw_transactions, DEFAULT_NAMESPACE)
     verdict = res.summary.first()
-    log.info("quality gate %s: %s", "passed" if verdict["gate_passed"] else "failed", verdict.asDict())
+    passed = verdict["gate_passed"]
+    log.log(logging.INFO if passed else logging.WARNING, "quality gate %s: %s", "passed" if passed else "failed", verdict.asDict())
     return res.results
 
 
@@ -216,8 +217,7 @@ def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dataset_namespace(data_dir: str) -> str:
     """Namespace of tables that accumulate state for one input folder."""
-    name = re.sub(r"[^0-9a-zA-Z]+", "_", os.path.basename(os.path.normpath(data_dir))).strip("_").lower()
-    return f"{DEFAULT_NAMESPACE}_{name or 'data'}"
+    return f"{DEFAULT_NAMESPACE}_{hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:16]}"
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,8 +457,9 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user probability of not paying in the next 60 days."""
-    return models.churn_scores(_chain(spark, data_dir).fact_transactions)
+    """Probability of not paying in the next 60 days, for every paying or registered user."""
+    c = _chain(spark, data_dir)
+    return models.with_silent_users(models.churn_scores(c.fact_transactions), c.dim_users)
 
 
 def tpv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,6 +492,11 @@ def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.merchant_concentration(_chain(spark, data_dir).fact_transactions)
 
 
+def incentive_roi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin won per real of first cashback, by product category."""
+    return analytics.incentive_roi_by_category(_chain(spark, data_dir).fact_transactions)
+
+
 def cashback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: activity in the 30 days before and after their first cashback of R$10 or more."""
     return analytics.cashback_sensitivity(_chain(spark, data_dir).fact_transactions)

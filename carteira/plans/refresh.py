@@ -9,6 +9,7 @@ gate fails (after all results are reported), so a scheduler can alert.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -22,17 +23,19 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the raw Parquet tables")
     parser.add_argument("--namespace", default="wallet", help="prefix of the layer databases")
-    parser.add_argument("--as-of", default=None, help="reference date for age bands (YYYY-MM-DD)")
+    parser.add_argument("--at", type=dt.datetime.fromisoformat, default=None, help="processing time stamped on all rows (ISO format; default: now)")
+    parser.add_argument("--as-of", default=None, help="reference date for age bands (YYYY-MM-DD; default: the day of --at)")
     parser.add_argument("--bronze-checks", action="store_true", help="also run the bronze suite")
     args = parser.parse_args(argv)
 
+    at = (args.at or dt.datetime.now()).astimezone(dt.timezone.utc)
     spark = SparkSession.builder.appName("carteira-refresh").getOrCreate()
     chain = LayerChain(spark, args.data)
     run = full_refresh_run(
-        spark, chain.raw_users, chain.raw_transactions, args.namespace, as_of=args.as_of,
+        spark, chain.raw_users, chain.raw_transactions, args.namespace, as_of=args.as_of or at.date().isoformat(), at=at,
         include_bronze_checks=args.bronze_checks,
     )
-    run.results.show(200, truncate=False)
+    run.results.show(run.results.count(), truncate=False)
     run.summary.show(truncate=False)
     try:
         enforce_gate(run.summary)

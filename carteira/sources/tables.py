@@ -9,8 +9,10 @@ overwrite clears the description.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("raw_users", "raw_transactions", "status_updates")
 
@@ -45,12 +47,25 @@ def ensure_schema(spark: SparkSession, database: str) -> None:
 
 
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: str | None = None, buckets: int | None = None) -> None:
-    """Replace a table's rows and schema (optionally bucketed by one key column)."""
-    writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+    """Replace a table's rows and schema (optionally bucketed by one key column).
+
+    Rows go to a folder of their own under the database's location, and the
+    table moves there once they are complete.  ``df`` may therefore read the
+    table, and a folder left by an earlier session is never in the way.  Folders
+    of earlier versions stay for their readers.
+    """
+    spark = df.sparkSession
+    database, table = (part.strip("`") for part in name.split("."))
+    location = spark.catalog.getDatabase(database).locationUri
+    incoming = f"`{database}`.`{table}__incoming`"
+    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+    writer = df.write.format(fmt).option("path", f"{location}/{table}-{uuid.uuid4().hex[:12]}")
     if bucket_by is not None:
         n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         writer = writer.bucketBy(n, bucket_by)
-    writer.saveAsTable(name)
+    writer.saveAsTable(incoming)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
 
 
 def comment_table(spark: SparkSession, name: str, text: str) -> None:
@@ -76,13 +91,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
     The location is the session's ``spark.checkpoint.dir`` (as set on the
-    SparkContext); the session's warehouse folder is the fallback.  Callers
-    take a fresh sub-folder per run.
+    SparkContext).  Where it is unset, a local session falls back to its
+    warehouse folder and a cluster session is an error.  Callers take a fresh
+    sub-folder per run.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_carteira_work")
     return "/".join([base.rstrip("/"), *parts])
 
@@ -107,20 +125,18 @@ def merge_into_table(
     """Upsert ``updates`` into a layer table keyed by ``key`` and return the table.
 
     Stored rows whose key appears in ``updates`` are replaced, new keys are
-    inserted, other stored rows are kept.  The merged rows are materialized
-    with ``checkpoint`` before the overwrite, because a table cannot be
-    overwritten from a plan that still reads it.  Re-running with the same
-    updates leaves the table unchanged.  The table is written bucketed by the
-    key, so the next merge shuffles only the updates.
+    inserted, other stored rows are kept.  Re-running with the same updates
+    leaves the table unchanged.  The table is written bucketed by the key, so
+    the next merge shuffles only the updates.
     """
     database = layer_database(namespace, layer)
     name = table_name(namespace, layer, table)
     ensure_schema(spark, database)
     if spark.catalog.tableExists(f"{database}.{table}"):
-        target = spark.table(name)
-        kept = target.join(updates.select(key), key, "left_anti")
-        ensure_checkpoint_dir(spark)
-        merged = kept.unionByName(updates).checkpoint()
+        stored, new = spark.table(name).alias("stored"), updates.withColumn("_new", F.lit(True)).alias("new")
+        merged = stored.join(new, F.col(f"stored.`{key}`") == F.col(f"new.`{key}`"), "full_outer").select(
+            *[F.when(F.col("_new"), F.col(f"new.`{c}`")).otherwise(F.col(f"stored.`{c}`")).alias(c) for c in updates.columns]
+        )
     else:
         merged = updates
     overwrite_table(merged, name, bucket_by=key)

@@ -15,7 +15,7 @@ def test_salted_join_equals_plain_join(spark):
     small = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("top"))
     plain = [tuple(r) for r in big.join(small, ["k"]).collect()]
     for hot_rows in (1, 10, 10_000):
-        salted = [tuple(r) for r in salted_join(big, small, ["k"], "n", hot_rows=hot_rows, salts=7).select(*big.join(small, ["k"]).columns).collect()]
+        salted = [tuple(r) for r in salted_join(big, small, ["k"], "n", hot_rows=hot_rows).select(*big.join(small, ["k"]).columns).collect()]
         assert_same_rows(salted, plain)
 
 
