@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.lookup import spread_lookup, without_ids
+from carteira.llm.lookup import spread_lookup
 from carteira.sources.tables import ensure_checkpoint_dir
 
 ENTRY = "run int, text_hash long, text_sha binary, keep_id long, keep_row long, copies long"
@@ -65,6 +65,10 @@ def merge_runs(entries: DataFrame, runs: int, fan_in: int = 8) -> DataFrame:
     return merged
 
 
+def normalised(text_column: str) -> Column:
+    return F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"[\x20\x09-\x0D]+", " ")
+
+
 def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = 8) -> DataFrame:
     """One row per document: which document of equal text stays, and how many are equal.
 
@@ -75,9 +79,8 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     An empty table gives an empty result; other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    text = F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"[\x20\x09-\x0D]+", " ")
     digests = (
-        docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
+        docs.select(F.col(id_column).cast("long").alias("doc_id"), normalised(text_column).alias("text"))
         .select(
             "doc_id",
             F.spark_partition_id().alias("run"),
@@ -100,6 +103,18 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each text; repeated rows of one id stay or go together."""
-    found = find_exact_copies(docs)
-    return without_ids(docs, found.where(F.col("doc_id") != F.col("keep_id")).select("doc_id"))
+    """``docs`` with one row of each text.
+
+    Rows are told apart by id and text, so where rows of one id hold different
+    texts each text is judged by itself.  Of rows with equal id and text any one
+    stays.
+    """
+    found = find_exact_copies(docs).where(~F.col("kept"))
+    extra = found.select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_sha"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeated")).distinct()
+    marked = docs.withColumn("_text_sha", F.sha2(normalised("text"), 256))
+    same = marked["doc_id"].eqNullSafe(extra["_copy_id"]) & (marked["_text_sha"] == extra["_copy_sha"])
+    single = marked.join(extra, same, "left_anti").drop("_text_sha")
+    repeated = extra.where("_repeated")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_sha"]).drop("_text_sha"))

@@ -29,6 +29,9 @@ def hashed_slice(rows: DataFrame, *columns: str) -> Column:
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is not among ``dropped`` (one column of ids); rows without an id stay."""
+    """The rows of ``docs`` whose id is not among ``dropped`` (one column of ids); rows without an id stay.
+
+    Rows that share an id stay or go together.
+    """
     gone = dropped.toDF("_dropped_id")
     return docs.join(gone, docs[id_column] == gone["_dropped_id"], "left_anti")

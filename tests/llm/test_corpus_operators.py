@@ -42,6 +42,8 @@ def test_exact_copies(spark):
     assert exact_dedup.find_exact_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = docs_of(spark, ["a", "b", "a"])
     assert sorted(row["doc_id"] for row in exact_dedup.drop_exact_copies(docs).collect()) == [0, 1]
+    left = exact_dedup.drop_exact_copies(spark.createDataFrame([*rows, (5, "unique")], "doc_id long, text string")).select("doc_id", "text").collect()
+    assert sorted((row["doc_id"] or 0, re.sub(r"\s+", " ", row["text"] or "")) for row in left) == [(0, "alone"), (2, ""), (3, "a b"), (5, "unique"), (9, "c")]
 
 
 def brute_components(prints: dict[int, int]) -> dict[int, int]:
