@@ -239,19 +239,26 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
 
     grouping_level is 4 if month is rolled up + 2 if category is + 1 if the
     payment method is, so subtotal NULLs differ from real NULL values.  The
-    fact is first reduced per (month, category, method, user); the cube then
-    expands only those partial rows.
+    fact is first reduced per (month, category, method, user).  Those partial
+    rows are shuffled by user, and each user's rows are rolled up to all
+    levels where they lie, so that users are counted without a further shuffle.
     """
     base = fact.withColumn("month", month_start("transaction_date"))
     dims = ["month", "product_category", "payment_method"]
-    partials = user_partials(base, dims)
-    cubed = partials.cube(*dims).agg(
-        F.grouping_id(*dims).cast("int").alias("grouping_level"),
+
+    def level(number: int) -> Column:
+        kept = [F.when(F.lit(not number & 4 >> i), F.col(c)).alias(c) for i, c in enumerate(dims)]
+        return F.struct(F.lit(number).alias("grouping_level"), *kept)
+
+    by_user = user_partials(base, dims).repartition("user_id")
+    levels = by_user.select("user_id", "_rows", "_tpv", "_fee", "_cb", F.explode(F.array(*map(level, range(8)))).alias("_level"))
+    per_user = levels.select("user_id", "_rows", "_tpv", "_fee", "_cb", "_level.*").groupBy("user_id", "grouping_level", *dims).agg(*[F.sum(c).alias(c) for c in ("_rows", "_tpv", "_fee", "_cb")])
+    cubed = per_user.groupBy("grouping_level", *dims).agg(
         F.sum("_rows").cast("bigint").alias("transactions"),
         money_sum("_tpv").alias("tpv"),
         money_sum("_fee").alias("_fee"),
         money_sum("_cb").alias("_cb"),
-        F.count_distinct("user_id").alias("active_users"),
+        F.count("user_id").alias("active_users"),
     )
     return cubed.select(
         "grouping_level",

@@ -2,15 +2,14 @@
 
 Raw records are grouped into batches by the UTC date on which they landed.
 Each run takes the next uncommitted batch days, picks per upper-cased
-transaction id the latest delivery among the stored row and the new rows,
-writes the new state as a fresh version, and only then appends the run to the
-commit log.  A crash before the commit leaves the previous version current,
-so a restart resumes at the first uncommitted day; re-applying a committed
-batch changes nothing because "latest delivery" is an idempotent maximum.
-
-The state is bucketed by the upper-cased id, so a run shuffles only its own
-batch rows; the stored state is joined in place and written back in the same
-bucket layout.
+transaction id the latest delivery among its own rows, appends those to the
+state and the run to the commit log.  A crash before the commit leaves the
+previous version current, so a restart resumes at the first uncommitted day;
+re-applying a committed batch changes nothing because "latest delivery" is an
+idempotent maximum.
+
+A run reads and writes its own days only.  The latest delivery among all runs
+is picked when the fact is read, and stored now and then.
 """
 
 from __future__ import annotations
@@ -29,13 +28,9 @@ _EPOCH = _dt.date(1970, 1, 1)
 STATE_KEY = "_key"
 
 
-def _state(spark: SparkSession, state_dir: str, buckets: int | None = None) -> VersionedTable:
-    return VersionedTable(spark, state_dir, key=STATE_KEY, buckets=buckets)
-
-
 def last_commit(spark: SparkSession, state_dir: str) -> tuple[int, _dt.date | None]:
     """(version, last committed batch day) of a state folder; (0, None) when new."""
-    version, day = _state(spark, state_dir).last_commit()
+    version, day = VersionedTable(spark, state_dir).last_commit()
     return version, (_EPOCH + _dt.timedelta(days=day) if version > 0 else None)
 
 
@@ -49,36 +44,16 @@ def landed_between(raw: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame
     return raw.where((F.col("received_at") >= _midnight(first)) & (F.col("received_at") < _midnight(last + _dt.timedelta(days=1))))
 
 
-def _pick(df: DataFrame, raw_columns: list[str], new: int) -> Column:
-    order = delivery_order(raw_columns)
-    return F.struct(
-        *[F.col(f"`{c}`") for c in order],
-        F.lit(new).alias("_new"),
-        F.col("transaction_id").alias("_orig_id"),
-        F.col("_stamp"),
-    )
-
-
-def _merge(state: DataFrame | None, batch: DataFrame, raw_columns: list[str], stamp: Column) -> DataFrame:
-    """Latest delivery per upper-cased id among stored and new raw rows.
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The latest delivery per upper-cased id, of new or stored rows.
 
-    New rows carry this run's stamp; a stored row keeps its stamp only when
-    it still wins.  Equal deliveries prefer the new row, matching "replaced
-    by a row received at the same time or later".
+    Every row carries the stamp of the run that took it in; of equal
+    deliveries the one with the later stamp stays.
     """
-    new = batch.withColumns({STATE_KEY: F.upper("transaction_id"), "_stamp": stamp})
-    best = new.groupBy(STATE_KEY).agg(F.max(_pick(new, raw_columns, 1)).alias("_r"))
-    if state is not None:
-        s = state.select(F.col(STATE_KEY).alias("_skey"), _pick(state, raw_columns, 0).alias("_sr"))
-        joined = s.join(best, s["_skey"] == best[STATE_KEY], "full_outer")
-        best = joined.select(
-            F.coalesce(STATE_KEY, "_skey").alias(STATE_KEY), F.greatest("_sr", "_r").alias("_r")
-        )
-    return best.select(
-        STATE_KEY,
-        *[F.col("_r._orig_id").alias(c) if c == "transaction_id" else F.col(f"_r.`{c}`").alias(c) for c in raw_columns],
-        F.col("_r._stamp").alias("_stamp"),
-    )
+    columns = [c for c in rows.columns if c not in (STATE_KEY, "_stamp")]
+    order = [*delivery_order(columns), "transaction_id", "_stamp"]
+    best = rows.groupBy(F.upper("transaction_id").alias(STATE_KEY)).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_r"))
+    return best.select(STATE_KEY, *[F.col(f"_r.`{c}`").alias(c) for c in [*columns, "_stamp"]])
 
 
 def incremental_fact_merge(
@@ -88,19 +63,18 @@ def incremental_fact_merge(
     at=None,
     days_per_run: int = 1,
     max_runs: int | None = None,
-    buckets: int | None = None,
+    fold_after: int = 32,
 ) -> DataFrame:
     """Apply uncommitted landing days to the fact state and return the fact.
 
     ``days_per_run`` groups consecutive batch days into one run (the result
     does not depend on the grouping); ``max_runs`` stops early, as a
-    scheduler would between runs.  ``buckets`` sizes the state's key buckets
-    (default: the session's shuffle partitions).
+    scheduler would between runs.  After ``fold_after`` runs the state is
+    rewritten with one row per id.
     """
     stamp = layers.stamp_value(at)
-    table = _state(spark, state_dir, buckets)
+    table = VersionedTable(spark, state_dir, fold_after)
     _, done = last_commit(spark, state_dir)
-    raw_columns = raw.columns
     landed = raw.withColumn("_batch", batch_day("received_at"))
     pending = landed.select("_batch").distinct()
     if done is not None:
@@ -110,19 +84,17 @@ def incremental_fact_merge(
     if max_runs is not None:
         runs = runs[:max_runs]
     for run in runs:
-        batch = landed_between(raw, run[0], run[-1])
-        merged = _merge(table.current(), batch, raw_columns, stamp)
-        table.commit(merged, (run[-1] - _EPOCH).days)
-    return fact_from_state(spark, state_dir, raw_columns)
+        batch = landed_between(raw, run[0], run[-1]).withColumn("_stamp", stamp)
+        table.append(latest_deliveries(batch), (run[-1] - _EPOCH).days, latest_deliveries)
+    return fact_from_state(spark, state_dir)
 
 
-def fact_from_state(spark: SparkSession, state_dir: str, raw_columns: list[str] | None = None) -> DataFrame:
+def fact_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The gold fact built from the latest committed state version."""
-    state = _state(spark, state_dir).current()
+    state = VersionedTable(spark, state_dir).current()
     if state is None:
         raise FileNotFoundError(f"no committed fact state under {state_dir}")
-    cols = raw_columns or [c for c in state.columns if c not in (STATE_KEY, "_stamp")]
-    silver = layers.silver_transactions(state.select(*cols, "_stamp"))
+    silver = layers.silver_transactions(latest_deliveries(state).drop(STATE_KEY))
     return layers.fact_transactions(silver, at=F.col("_stamp")).select(*layers.FACT_COLUMNS)
 
 

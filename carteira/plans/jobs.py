@@ -22,7 +22,7 @@ from carteira.functions.cleaning import age_band, age_years, digits_only, normal
 from carteira.operators import analytics, approx, events, kpis, layers, models, profiling, quality
 from carteira.plans import incremental, pipeline
 from carteira.plans.chain import LayerChain
-from carteira.sources.tables import merge_into_table, read_raw, read_table, suggested_buckets, work_dir, write_layer_table
+from carteira.sources.tables import merge_into_table, read_raw, read_table, work_dir, write_layer_table
 
 DEFAULT_NAMESPACE = "carteira"
 
@@ -262,7 +262,7 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     state_dir = work_dir(spark, "incremental_fact", uuid.uuid4().hex)
     raw = read_raw(spark, data_dir, "raw_transactions")
-    return incremental.incremental_fact_merge(spark, raw, state_dir, days_per_run=92, buckets=suggested_buckets(raw))
+    return incremental.incremental_fact_merge(spark, raw, state_dir, days_per_run=92)
 
 
 # --- KPIs and reports -------------------------------------------------------

@@ -142,17 +142,3 @@ def merge_into_table(
     overwrite_table(merged, name, bucket_by=key)
     comment_table(spark, name, description)
     return spark.table(name)
-
-
-def suggested_buckets(df: DataFrame, target_bytes: int = 256 << 20, max_buckets: int = 100_000) -> int:
-    """Bucket count for keyed state built from ``df``: about ``target_bytes`` per bucket.
-
-    Uses the optimizer's size estimate of the input (file sizes for a scan).
-    Never fewer buckets than ``spark.sql.shuffle.partitions``: a join pairs
-    the stored buckets with a shuffled batch at the larger of the two counts,
-    so fewer buckets would make Spark shuffle the stored state as well.
-    Never more than Spark's bucket limit.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(max_buckets, max(floor, -(-size // target_bytes))))

@@ -1,4 +1,4 @@
-"""Tables and state survive new sessions, other bucket counts and folders of the same name."""
+"""Tables and state survive new sessions, restarts and folders of the same name."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from wallet_helpers import assert_same_rows, data_dir
 from carteira.operators.skew import salted_join
 from carteira.plans import incremental, jobs
 from carteira.sources.tables import ensure_schema, overwrite_table, read_raw
-from carteira.streaming.state import VersionedTable
 
 RUN = """
 import sys
@@ -42,14 +41,25 @@ def test_a_table_can_be_overwritten_from_itself(spark):
     assert sorted(map(tuple, spark.table(f"{database}.numbers").collect())) == [(0, 0), (1, 2), (2, 4)]
 
 
-def test_state_resumes_with_another_bucket_count(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "state-" + uuid.uuid4().hex)
-    VersionedTable(spark, root, key="k", buckets=4).commit(spark.range(100).withColumnRenamed("id", "k"), 0)
-    table = VersionedTable(spark, root, key="k", buckets=8)
-    spark.sql(f"DROP TABLE {table._table(table._commits().first()['path'])}")
-    assert table.current().join(spark.range(100).withColumnRenamed("id", "k"), "k").count() == 100
-    table.commit(table.current(), 1)
-    assert VersionedTable(spark, root, key="k").current().count() == 100
+def test_a_run_of_the_incremental_fact_writes_its_own_days_only(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "fact-" + uuid.uuid4().hex)
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_transactions")
+    last = raw.select(F.to_date(F.max("received_at"))).first()[0]
+    before = raw.where(F.col("received_at") < F.lit(last))
+    incremental.incremental_fact_merge(spark, before, root, days_per_run=1000)
+    incremental.incremental_fact_merge(spark, raw, root)
+    newest = spark.read.parquet(os.path.join(root, "v=2-*"))
+    assert newest.count() == incremental.landed_between(raw, last, last).select(F.upper("transaction_id")).distinct().count()
+
+
+@pytest.mark.parametrize("fold_after", [1, 2, 100])
+def test_the_incremental_fact_does_not_depend_on_folding(spark, scratch_dir, fold_after):
+    root = os.path.join(scratch_dir, "fact-" + uuid.uuid4().hex)
+    raw = read_raw(spark, data_dir("odd"), "raw_transactions")
+    want = incremental.incremental_fact_merge(spark, raw, root + "-whole", days_per_run=10_000)
+    got = incremental.incremental_fact_merge(spark, raw, root, days_per_run=100, fold_after=fold_after)
+    stamp = "_gold_processing_timestamp"
+    assert_same_rows(got.drop(stamp).collect(), want.drop(stamp).collect())
 
 
 def test_folders_of_one_name_keep_their_tables_apart():
