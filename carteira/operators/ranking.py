@@ -6,8 +6,8 @@ one task.  These helpers keep each task bounded instead:
 * ``top_k_with_ties`` ranks inside salted sub-groups first and only ranks
   the surviving candidates per group.  Any row whose rank within its group
   is <= k also has rank <= k inside its sub-group, so the result is exact.
-* ``cumulative_weights`` computes, for distinct values with weights, the
-  total weight strictly below each value within its group.  Values are
+* ``running_totals`` and ``cumulative_weights`` compute, for distinct values
+  with weights, the total weight up to or below each value within its group.  Values are
   range-partitioned into ordered slices, each slice takes a running sum, and
   a small table of slice totals gives every slice its offset.
 """
@@ -47,12 +47,11 @@ def top_k_with_ties(
     return ranked.where(F.col(rank_col) <= k).drop("_bucket", "_local_rank")
 
 
-def cumulative_weights(df: DataFrame, group_cols: list[str], value: str, weight: str) -> DataFrame:
-    """Add ``_below``, ``_through`` and ``_total`` weights per row.
+def running_totals(df: DataFrame, group_cols: list[str], value: str, weights: list[str]) -> DataFrame:
+    """Add ``_through_<weight>`` and ``_total_<weight>`` per row for each weight.
 
-    ``df`` holds distinct (group, value) rows with a non-negative weight.
-    ``_below`` is the total weight of the group's strictly smaller values,
-    ``_through`` adds the row's own weight, ``_total`` is the group's weight.
+    ``df`` holds distinct (group, value) rows.  ``_through`` sums the weight
+    over the group's values up to the row's own, ``_total`` over the group.
     The slice-local running sums are materialized once with ``checkpoint``
     (in the cluster's checkpoint folder) so the slice totals are taken from
     exactly the same slices.
@@ -63,35 +62,42 @@ def cumulative_weights(df: DataFrame, group_cols: list[str], value: str, weight:
         "_slice", F.spark_partition_id()
     )
     slice_w = Window.partitionBy("_slice", *group_cols)
+    running = slice_w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns(
-        {
-            "_local_through": F.sum(weight).over(
-                slice_w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            "_slice_total": F.sum(weight).over(slice_w),
-        }
+        {f"_local_{w}": F.sum(w).over(running) for w in weights} | {f"_slice_{w}": F.sum(w).over(slice_w) for w in weights}
     ).checkpoint()
-    totals = local.groupBy("_slice", *group_cols).agg(F.first("_slice_total").alias("_slice_total"))
+    totals = local.groupBy("_slice", *group_cols).agg(*[F.first(f"_slice_{w}").alias(f"_slice_{w}") for w in weights])
     group_w = Window.partitionBy(*group_cols)
+    earlier = group_w.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("_slice").alias("_o_slice"),
         *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(group_cols)],
-        F.coalesce(
-            F.sum("_slice_total").over(group_w.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_slice_total").over(group_w).alias("_total"),
+        *[F.coalesce(F.sum(f"_slice_{w}").over(earlier), F.lit(0)).alias(f"_offset_{w}") for w in weights],
+        *[F.sum(f"_slice_{w}").over(group_w).alias(f"_total_{w}") for w in weights],
     )
     cond = F.col("_slice") == F.col("_o_slice")
     for i, c in enumerate(group_cols):
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{i}"))
-    joined = local.join(offsets, cond, "inner")
-    through = F.col("_local_through") + F.col("_offset")
-    return joined.select(
+    return local.join(offsets, cond, "inner").select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[(F.col(f"_local_{w}") + F.col(f"_offset_{w}")).alias(f"_through_{w}") for w in weights],
+        *[F.col(f"_total_{w}") for w in weights],
+    )
+
+
+def cumulative_weights(df: DataFrame, group_cols: list[str], value: str, weight: str) -> DataFrame:
+    """Add ``_below``, ``_through`` and ``_total`` weights per row.
+
+    ``df`` holds distinct (group, value) rows with a non-negative weight.
+    ``_below`` is the total weight of the group's strictly smaller values,
+    ``_through`` adds the row's own weight, ``_total`` is the group's weight.
+    """
+    through = F.col(f"_through_{weight}")
+    return running_totals(df, group_cols, value, [weight]).select(
         *[F.col(f"`{c}`") for c in df.columns],
         (through - F.col(weight)).alias("_below"),
         through.alias("_through"),
-        F.col("_total"),
+        F.col(f"_total_{weight}").alias("_total"),
     )
 
 

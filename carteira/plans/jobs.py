@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.functions.cleaning import age_band, age_years, digits_only, normalize_phone_digits, phone_rule
-from carteira.operators import analytics, approx, events, kpis, layers, models, profiling, quality
+from carteira.operators import accounts, analytics, approx, events, incentives, kpis, layers, models, names, profiling, quality, restatement
 from carteira.plans import incremental, pipeline
 from carteira.plans.chain import LayerChain
-from carteira.sources.tables import merge_into_table, read_raw, read_table, work_dir, write_layer_table
+from carteira.sources.tables import ensure_checkpoint_dir, merge_into_table, read_raw, read_table, work_dir, write_layer_table
 
 DEFAULT_NAMESPACE = "carteira"
 
@@ -500,3 +500,36 @@ def incentive_roi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def cashback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: activity in the 30 days before and after their first cashback of R$10 or more."""
     return analytics.cashback_sensitivity(_chain(spark, data_dir).fact_transactions)
+
+
+def break_even_cashback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the highest cap on the cashback rate that fees still cover."""
+    return incentives.break_even_cashback_rate(_chain(spark, data_dir).fact_transactions)
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts connected through shared phones or e-mails, and the cashback they collect together."""
+    c = _chain(spark, data_dir)
+    return accounts.linked_accounts(c.silver_users, c.fact_transactions)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's paid volume and margin changed after its books closed."""
+    c = _chain(spark, data_dir)
+    return restatement.month_close_restatement(c.raw_transactions, c.status_updates)
+
+
+def payment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each recent payment fails or is reversed."""
+    c = _chain(spark, data_dir)
+    return models.payment_risk(c.raw_transactions, c.status_updates)
+
+
+def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver transactions under standard names; return every spelling with its standard name."""
+    silver = _chain(spark, data_dir).silver_transactions
+    ensure_checkpoint_dir(spark)
+    found = names.standard_names(silver).checkpoint()
+    description = "Silver transactions with one spelling for each category, payment method and merchant."
+    write_layer_table(spark, names.with_standard_names(silver, found), DEFAULT_NAMESPACE, "silver", "transactions_standard_names", description)
+    return found

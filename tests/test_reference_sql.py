@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from wallet_helpers import assert_same_rows, data_dir, duck
 
-from carteira.operators import analytics, events, kpis, layers, profiling, quality
+from carteira.operators import accounts, analytics, events, incentives, kpis, layers, names, profiling, quality, restatement
 from carteira.plans import incremental, jobs
 
 CASES = {
@@ -68,6 +68,10 @@ CASES = {
     "clean_phones": layers.CLEAN_PHONES_SQL,
     "user_age_bands": layers.USER_AGE_BANDS_SQL,
     "layer_row_counts": layers.LAYER_ROW_COUNTS_SQL,
+    "break_even_cashback_rate": incentives.BREAK_EVEN_CASHBACK_RATE_SQL,
+    "linked_accounts": accounts.LINKED_ACCOUNTS_SQL,
+    "month_close_restatement": restatement.MONTH_CLOSE_RESTATEMENT_SQL,
+    "standardize_names": names.STANDARDIZE_NAMES_SQL,
 }
 
 ORDERED = {"preview_rows", "loss_by_category", "category_distribution", "top_merchants_by_tpv", "loss_making_users"}
