@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.lookup import spread_lookup
+from carteira.operators.skew import spread_lookup
 from carteira.sources.tables import ensure_checkpoint_dir
 
 ENTRY = "run int, text_hash long, text_sha binary, keep_id long, keep_row long, copies long"

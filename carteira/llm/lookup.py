@@ -1,31 +1,8 @@
-"""Attach a keyed table to rows of which any share may hold the same key."""
+"""Filter a table by the ids that another one lists."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def spread_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column, how: str = "left", narrow: DataFrame | None = None) -> DataFrame:
-    """Join ``table`` (one row per key) onto ``rows``, splitting every key over slices.
-
-    A plain join sends all rows of one key to one task.  Here each key first
-    appears once per slice that holds it, those few rows fetch the table's
-    columns, and the rows then join on key and slice.  ``spread`` gives a
-    row's slice; it must be the same whenever a task runs again.  No key is
-    treated specially, so nothing is broadcast and no threshold is needed.
-    ``rows`` is read twice: pass a stored or cheap DataFrame, or give as
-    ``narrow`` a stored one with the same rows and the columns that matter here.
-    """
-    sliced = rows.withColumn("_slice", spread)
-    reached = (sliced if narrow is None else narrow.withColumn("_slice", spread)).select(*keys, "_slice").distinct().join(table, keys)
-    return sliced.join(reached, [*keys, "_slice"], how).drop("_slice")
-
-
-def hashed_slice(rows: DataFrame, *columns: str) -> Column:
-    """As many slices as the session has shuffle partitions, dealt by a hash of ``columns``."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(slices)).cast("int")
+from pyspark.sql import DataFrame
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -4,7 +4,7 @@ Documents are tokenised and only those longer than a sequence are cut.  A
 sequence is first filled greedily, always with the longest piece that still
 fits.  Then its smallest piece gives way to two unpacked pieces where those two
 fill the widened gap more tightly.  Pieces are packed in groups of bounded
-size, dealt by a hash, so packing is shared among tasks at any corpus size and
+size, dealt by a hash of their place, so packing is shared among tasks at any corpus size and
 a group wastes at most a few sequences.
 """
 
@@ -152,7 +152,10 @@ def best_two_fit(lengths: np.ndarray, capacity: int, slack: int = 8) -> tuple[np
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int = 1024, group_pieces: int = 30_000) -> DataFrame:
-    """``pieces`` (doc_id, piece, length and any more columns) with ``sequence_id`` and ``offset``."""
+    """``pieces`` (doc_id, piece, length and any more columns) with ``sequence_id`` and ``offset``.
+
+    Groups are dealt by the rows' places in the stored table, so rows that share an id spread as well.
+    """
     ensure_checkpoint_dir(pieces.sparkSession)
     stored = pieces.checkpoint()
     groups = max(1, -(-stored.count() // group_pieces))
@@ -164,7 +167,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = 1024, group_pieces: i
         bins, offsets = best_two_fit(table["length"].to_numpy(), sequence_length)
         return table.append_column("sequence_id", pa.array(bins + (group << 32))).append_column("offset", pa.array(offsets))
 
-    return stored.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long")).groupBy("_group").applyInArrow(pack, schema)
+    return stored.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long")).groupBy("_group").applyInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int = 1024) -> DataFrame:
