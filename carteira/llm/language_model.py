@@ -1,30 +1,29 @@
 """Log-probabilities of texts under a backoff automaton of word n-grams.
 
-Every word counts: all word counts of the training documents are kept in a
-table that grows with the corpus.  N-grams of up to three words become arcs of
-an automaton when they make up at least ``share`` of all tokens, which bounds
-their number by 1 / ``share`` for each length, however large the corpus is.
-A state is a context; its failure arc leads to the context without its first
-word and costs the context's backoff weight.  Scoring walks a text once from
-left to right, follows arcs, and falls back where there is none.
-
-Finding the frequent n-grams takes two passes.  If an n-gram has a share of all
-tokens, then leaving out the chunks of text where it has less than half of that
-share still leaves it half the share.  So chunks report what is frequent in
-them, reports of too small a total are dropped, and the second pass counts the
-remaining candidates exactly.
-
-Words too rare for the automaton are written next to each document's score and
-joined with the table of word counts.
+A state is a context of up to two words.  Its arcs are the n-grams that occur
+at least twice in the training texts, and its failure arc leads to the context
+without its first word and costs the context's backoff weight.  The automaton
+grows with the corpus, so no process ever holds it.  Texts are cut into chunks,
+and each chunk learns the counts and weights of just the n-grams that it holds.
+
+This takes three exchanges.  In each, every chunk sends numbers under the keys
+of its distinct n-grams, the numbers of all chunks are added up by range of
+keys, and each chunk gets back the sums for its own keys:
+
+1. counts of words and word pairs;
+2. counts of triples whose pairs both occur at least twice (no other triple can),
+   and the share of each word's occurrences that its arcs take;
+3. the share of each pair's occurrences that its arcs take.
+
+However common an n-gram is, it enters an exchange once per chunk.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +31,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carteira.llm.decontamination import mixed
 from carteira.sources.tables import ensure_checkpoint_dir
 
-ORDER = 3
 #: The token that ends each text; words hold no blanks, so no word equals it.
 END = b" "
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
+LEAST_COUNT = 2
 DISCOUNT = 0.6
+#: The key under which chunks add up the number of distinct words.
+DISTINCT = np.zeros(1, dtype=np.uint64)
+CHUNK = "tokens long, trained long, doc_ids array<long>, learn array<boolean>, lengths array<int>, stream binary, words binary"
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -46,189 +49,190 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
-
-
-def gram_codes(numbers: np.ndarray, starts: np.ndarray, usable: np.ndarray, size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """A code, below 2 ** 63, and the position of every run of ``size`` usable tokens that lies within one text."""
-    count = max(0, len(numbers) - size + 1)
-    inside = np.ones(count, dtype=bool)
-    crossing = (starts[1:, None] - np.arange(1, size)).ravel()
-    inside[crossing[(crossing >= 0) & (crossing < count)]] = False
-    for at in range(size):
-        inside &= usable[at : at + count]
-    places = np.flatnonzero(inside)
-    codes = numbers[places].astype(np.int64)
-    for at in range(1, size):
-        if base ** (at + 1) >= 1 << 63:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * base + numbers[places + at]
-    return codes, places
-
-
-def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All token numbers of some texts, an end token before each, and where the texts start."""
-    first = np.zeros(1, dtype=np.int32)
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
-    return np.concatenate([part for text in texts for part in (first, text)]), starts
-
-
-def gram_rows(size: int, grams: list[bytes | None], keys: list[int] | np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"size": pa.array(np.full(len(counts), size, dtype=np.int32)), "key": pa.array(keys, pa.int64()), "count": pa.array(counts, pa.int64()), "gram": pa.array(grams, pa.binary())})
-
-
-def count_chunk(texts: list[np.ndarray], words: list[bytes], share: float) -> Iterator[pa.RecordBatch]:
-    """Counts of all words, and of the longer n-grams with half of ``share`` in this chunk.
-
-    Longer n-grams are looked for only where every word is frequent enough.
+def pack(values: np.ndarray) -> bytes:
+    """Numbers with equal bytes of all side by side, compressed."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts as word numbers, with a key for each number; the end token has number 0."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    chunk: list[tuple[int | None, bool, np.ndarray]] = []
+
+    def finished() -> pa.RecordBatch:
+        doc_ids, learn, texts = zip(*chunk, strict=True)
+        lengths = list(map(len, texts))
+        row = {
+            "tokens": sum(lengths),
+            "trained": sum(length for length, used in zip(lengths, learn, strict=True) if used),
+            "doc_ids": doc_ids,
+            "learn": learn,
+            "lengths": lengths,
+            "stream": pack(np.concatenate(texts)),
+            "words": pack(np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))),
+        }
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary())
+        return pa.record_batch([pa.array([value], kind) for value, kind in zip(row.values(), kinds, strict=True)], names=list(row))
+
+    size = 0
+    for batch in batches:
+        for doc_id, learn, text in zip(batch["doc_id"].to_pylist(), batch["learn"].to_pylist(), batch["text"], strict=True):
+            numbers[END]
+            words = tokens(text.as_py())
+            chunk.append((doc_id, learn, np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))))
+            size += len(words)
+            if size >= CHUNK_TOKENS:
+                yield finished()
+                numbers.clear()
+                chunk.clear()
+                size = 0
+    if chunk:
+        yield finished()
+
+
+class Chunk:
+    """N-grams of a chunk of texts, and what the exchanges so far (``sums_1`` and on) say about them.
+
+    The token stream has an end token before each text too, as the context of its first word.
     """
-    numbers, starts = joined(texts)
-    least = share * (len(numbers) - len(texts)) / 2
-    counts = np.bincount(numbers, minlength=len(words))
-    counts[0] -= len(texts)
-    often = counts >= least
-    yield gram_rows(1, [word if frequent else None for word, frequent in zip(words, often.tolist(), strict=True)], np.fromiter(map(word_key, words), np.int64, len(words)), counts)
-    for size in range(2, ORDER + 1):
-        codes, places = gram_codes(numbers, starts, often[numbers], size, len(words))
-        _, first, times = np.unique(codes, return_index=True, return_counts=True)
-        kept = times >= least
-        grams = [b"\n".join([words[number] for number in numbers[place : place + size]]) for place in places[first[kept]].tolist()]
-        yield gram_rows(size, grams, list(map(word_key, grams)), times[kept])
-
-
-def count_grams(texts: DataFrame, share: float) -> DataFrame:
-    """(size, key, count, gram) from each chunk of the training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: defaultdict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        chunk, size = [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                numbers[END]
-                words = tokens(text.as_py())
-                chunk.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                size += len(chunk[-1])
-                if size >= CHUNK_TOKENS:
-                    yield from count_chunk(chunk, list(numbers), share)
-                    numbers.clear()
-                    chunk, size = [], 0
-        if chunk:
-            yield from count_chunk(chunk, list(numbers), share)
-
-    return texts.select("text").mapInArrow(count, "size int, key long, count long, gram binary")
-
-
-def recount_grams(texts: DataFrame, words: list[bytes], grams: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
-    """Exact counts of ``grams`` (tuples of positions in ``words``, which begins with the end token)."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, {size: sorted(gram for gram in grams if len(gram) == size) for size in range(2, ORDER + 1)}))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, by_size = shared.value
-        number = {word: at for at, word in enumerate(words)}
-        rare = len(words)
-        codes: dict[int, np.ndarray] = {}
-        for size, of_size in by_size.items():
-            table = np.array(of_size, dtype=np.int64).reshape(-1, size)
-            codes[size] = sum((table[:, at] * (rare + 1) ** (size - 1 - at) for at in range(size)), np.zeros(len(table), dtype=np.int64))
-        totals = {size: np.zeros(len(code), dtype=np.int64) for size, code in codes.items()}
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                split = [tokens(text.as_py()) for text in batch["text"][start : start + 1000]]
-                stream, starts = joined([np.fromiter(map(number.get, text, repeat(rare)), np.int32, len(text)) for text in split])
-                for size, code in codes.items():
-                    if len(code):
-                        found, _ = gram_codes(stream, starts, stream != rare, size, rare + 1)
-                        at = np.minimum(np.searchsorted(code, found), len(code) - 1)
-                        totals[size] += np.bincount(at[code[at] == found], minlength=len(code))
-        for size, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.record_batch({"size": pa.array(np.full(len(seen), size, dtype=np.int32)), "at": pa.array(seen), "count": pa.array(total[seen])})
-
-    counted = texts.select("text").mapInArrow(count, "size int, at long, count long").groupBy("size", "at").agg(F.sum("count").alias("count"))
-    by_size = shared.value[1]
-    return {by_size[row["size"]][row["at"]]: row["count"] for row in counted.collect()}
-
-
-class BackoffAutomaton:
-    """States for contexts, arcs for n-grams, failure arcs with backoff weights.
-
-    ``words`` are the frequent words with the end token first, ``counts`` their
-    training counts and ``grams`` the counts of longer n-grams.  An n-gram's
-    parts are n-grams at least as frequent.  Its
-    probability is its discounted relative frequency plus the context's left-over
-    weight times the probability in the shorter context; single words have the
-    add-half estimate over ``total`` tokens and ``distinct`` words.
-    """
-
-    def __init__(self, words: list[bytes], counts: list[int], grams: dict[tuple[int, ...], int], total: int, distinct: int):
-        self.words, self.counts, self.grams, self.total, self.distinct = words, counts, grams, total, distinct
 
-    def __getstate__(self) -> dict:
-        return {name: self.__dict__[name] for name in ("words", "counts", "grams", "total", "distinct")}
-
-    def single(self, count: int) -> float:
-        return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+    def __init__(self, row: dict):
+        self.row = row
+        self.words = unpack(row["words"], np.uint64)
+        lengths = np.array(row["lengths"], dtype=np.int64)
+        self.starts = np.cumsum(lengths + 1) - lengths - 1
+        self.stream = np.insert(unpack(row["stream"], np.int32), np.cumsum(lengths) - lengths, 0).astype(np.int64)
+        inside = np.ones(len(self.stream), dtype=bool)
+        inside[self.starts] = False
+        self.places = np.flatnonzero(inside)
+        self.learn = np.repeat(np.array(row["learn"], dtype=float), lengths + 1)
+        codes, pair_of = np.unique(self.stream[self.places - 1] * len(self.words) + self.stream[self.places], return_inverse=True)
+        self.first, self.last = np.divmod(codes, len(self.words))
+        self.pairs = mixed(self.words[self.first] * np.uint64(31) + self.words[self.last])
+        self.pair_at = np.full(len(self.stream), -1)
+        self.pair_at[self.places] = pair_of
+
+    def local(self, at: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """How often each n-gram occurs in the chunk's training texts."""
+        return np.bincount(at, self.learn[places], size)
+
+    def sums(self, exchange: int, keys: np.ndarray) -> np.ndarray:
+        """What an exchange gave for ``keys``."""
+        sums = np.empty(len(keys))
+        sums[np.argsort(keys, kind="stable")] = np.concatenate([unpack(part["sums"], np.float64) for part in self.row[f"sums_{exchange}"]])
+        return sums
+
+    def taken(self, context: np.ndarray, local: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+        """This chunk's part of the occurrences of each context that its arcs take."""
+        return np.bincount(context, np.where(counts >= LEAST_COUNT, local * (1 - DISCOUNT / np.maximum(counts, 1)), 0.0), size)
 
     @cached_property
-    def numbers(self) -> dict[bytes, int]:
-        return {word: number for number, word in enumerate(self.words)}
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Training counts of words and pairs."""
+        sums = self.sums(1, np.concatenate([self.words, self.pairs]))
+        return sums[: len(self.words)], sums[len(self.words) :]
 
     @cached_property
-    def arcs(self) -> tuple[list[dict[int, tuple[float, int]]], list[float], list[int]]:
-        """Arcs (log-probability, next state) by state and word; backoff weights; failure targets."""
-        count_of = {(number,): count for number, count in enumerate(self.counts)} | self.grams
-        left: defaultdict[tuple[int, ...], float] = defaultdict(lambda: 1.0)
-        for gram, count in self.grams.items():
-            left[gram[:-1]] -= (count - DISCOUNT) / count_of[gram[:-1]]
-        states = {(): 0} | {context: number for number, context in enumerate(sorted(left, key=lambda context: (len(context), context)), 1)}
-
-        def state(context: tuple[int, ...]) -> int:
-            while context not in states:
-                context = context[1:]
-            return states[context]
-
-        probability = {(number,): self.single(count) for number, count in enumerate(self.counts)}
-        arcs: list[dict[int, tuple[float, int]]] = [{} for _ in states]
-        for gram in sorted(count_of, key=len):
-            if len(gram) > 1:
-                probability[gram] = (count_of[gram] - DISCOUNT) / count_of[gram[:-1]] + left[gram[:-1]] * probability[gram[1:]]
-            arcs[states[gram[:-1]]][gram[-1]] = math.log10(probability[gram]), state(gram[-(ORDER - 1) :])
-        backoff = [0.0] + [math.log10(max(left[context], 1e-9)) for context in states if context]
-        return arcs, backoff, [0] + [state(context[1:]) for context in states if context]
-
-    def walk(self, text: bytes) -> tuple[float, float, int, list[int]]:
-        """Base and model log-probabilities without the rare words' own shares, tokens, and the rare words' keys."""
-        arcs, backoff, failure = self.arcs
-        root, number_of = arcs[0], self.numbers.get
-        state = self.start
-        base = score = 0.0
-        rare = []
-        words = tokens(text)
-        for word in words:
-            number = number_of(word)
-            if number is None:
-                while state:
-                    score += backoff[state]
-                    state = failure[state]
-                rare.append(word_key(word))
-                continue
-            while (arc := arcs[state].get(number)) is None:
-                score += backoff[state]
-                state = failure[state]
-            score += arc[0]
-            state = arc[1]
-            base += root[number][0]
-        return base, score, len(words), rare
+    def triples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys and contexts (pairs) of the triples that may be arcs; where they end in the stream, and which is there."""
+        often = np.append(self.counts[1] >= LEAST_COUNT, False)
+        places = self.places[often[self.pair_at[self.places]] & often[self.pair_at[self.places - 1]]]
+        codes, triple_of = np.unique(self.pair_at[places - 1] * len(self.words) + self.stream[places], return_inverse=True)
+        context, last = np.divmod(codes, len(self.words))
+        return mixed(self.pairs[context] * np.uint64(31) + self.words[last]), context, places, triple_of
 
     @cached_property
-    def start(self) -> int:
-        """The state after an end token, in which every text begins."""
-        return self.arcs[0][0][0][1]
-
-
-def score_texts(docs: DataFrame, learn: Column, share: float = 5e-6) -> DataFrame:
+    def second(self) -> tuple[np.ndarray, np.ndarray, float]:
+        """What arcs take of each word, counts of triples, and the number of distinct training words."""
+        sums = self.sums(2, np.concatenate([DISTINCT, self.words, self.triples[0]]))
+        return sums[1 : len(self.words) + 1], sums[len(self.words) + 1 :], round(sums[0])
+
+    def ask_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        words = self.local(self.stream[self.places], self.places, len(self.words))
+        return np.concatenate([self.words, self.pairs]), np.concatenate([words, self.local(self.pair_at[self.places], self.places, len(self.pairs))])
+
+    def ask_triples(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, _, places, triple_of = self.triples
+        words, pairs = self.counts
+        distinct = (self.local(self.stream[self.places], self.places, len(words)) / np.maximum(words, 1)).sum(keepdims=True)
+        taken = self.taken(self.first, self.local(self.pair_at[self.places], self.places, len(pairs)), pairs, len(words))
+        return np.concatenate([DISTINCT, self.words, keys]), np.concatenate([distinct, taken, self.local(triple_of, places, len(keys))])
+
+    def ask_pair_weights(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, context, places, triple_of = self.triples
+        often = self.counts[1] >= LEAST_COUNT
+        return self.pairs[often], self.taken(context, self.local(triple_of, places, len(keys)), self.second[1], len(self.pairs))[often]
+
+    def scores(self, total: int) -> pa.RecordBatch:
+        """One row for each text, given the number of training tokens."""
+        (words, pairs), (keys, context, places, triple_of), (taken, triples, distinct) = self.counts, self.triples, self.second
+        often = pairs >= LEAST_COUNT
+        single = (words + 0.5) / (total + 0.5 * (distinct + 1))
+        backoff = 1 - taken / np.maximum(words, 1)
+        double = np.where(often, (pairs - DISCOUNT) / np.maximum(words[self.first], 1), 0.0) + backoff[self.first] * single[self.last]
+        pair_backoff = np.ones(len(pairs) + 1)
+        pair_backoff[:-1][often] -= self.sums(3, self.pairs[often]) / pairs[often]
+        chance = np.ones(len(self.stream))
+        chance[self.places] = pair_backoff[self.pair_at[self.places - 1]] * double[self.pair_at[self.places]]
+        chance[places] += np.where(triples >= LEAST_COUNT, (triples - DISCOUNT) / pairs[context], 0.0)[triple_of]
+        alone, known = np.ones(len(self.stream)), np.zeros(len(self.stream), dtype=np.int64)
+        alone[self.places], known[self.places] = single[self.stream[self.places]], words[self.stream[self.places]] > 0
+        columns = {
+            "doc_id": pa.array(self.row["doc_ids"], pa.int64()),
+            "n_tokens": pa.array(self.row["lengths"], pa.int64()),
+            "n_known": pa.array(np.add.reduceat(known, self.starts)),
+            "train_tokens": pa.array(np.full(len(self.starts), total, dtype=np.int64)),
+            "base_score": pa.array(np.add.reduceat(np.log10(alone), self.starts)),
+            "score": pa.array(np.add.reduceat(np.log10(chance), self.starts)),
+        }
+        return pa.record_batch(columns)
+
+
+def add_up(rows: pa.Table) -> pa.Table:
+    """Sums over all chunks within one range of keys, for each chunk's own keys."""
+    rows = rows.sort_by("chunk")
+    keys = [np.cumsum(unpack(part.as_py(), np.uint64)) for part in rows["keys"]]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(place, np.concatenate([unpack(part.as_py(), np.float64) for part in rows["numbers"]]))[place]
+    parts = np.split(sums, np.cumsum(list(map(len, keys)))[:-1])
+    return pa.table({"chunk": rows["chunk"], "range": rows["range"], "sums": pa.array(list(map(pack, parts)), pa.binary())})
+
+
+def exchanged(chunks: DataFrame, known: DataFrame, exchange: int, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarray]], ranges: int) -> DataFrame:
+    """``known`` with a column ``sums_<exchange>``: the sums over all chunks for the keys that ``ask`` names."""
+    edges = np.array([(at << 64) // ranges for at in range(ranges)], dtype=np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                keys, numbers = ask(Chunk(row))
+                order = np.argsort(keys, kind="stable")
+                keys, numbers = keys[order], numbers[order]
+                cuts = [(part, a, b) for part, (a, b) in enumerate(pairwise([*np.searchsorted(keys, edges).tolist(), len(keys)])) if a < b]
+                yield pa.record_batch(
+                    {
+                        "chunk": pa.array([row["chunk"]] * len(cuts), pa.int64()),
+                        "range": pa.array([part for part, _, _ in cuts], pa.int32()),
+                        "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
+                        "numbers": pa.array([pack(numbers[a:b]) for _, a, b in cuts], pa.binary()),
+                    }
+                )
+
+    sent = chunks.join(known, "chunk").mapInArrow(send, "chunk long, range int, keys binary, numbers binary")
+    sums = sent.groupBy("range").applyInArrow(add_up, "chunk long, range int, sums binary")
+    answers = sums.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "sums"))).alias(f"sums_{exchange}"))
+    return known.join(answers, "chunk").checkpoint()
+
+
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Score all documents under a model of those for which the condition ``learn`` on doc_id holds.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
@@ -236,36 +240,26 @@ def score_texts(docs: DataFrame, learn: Column, share: float = 5e-6) -> DataFram
     null text counts as empty and consists of the end token.  Repeated rows are
     scored, and learnt from, each by itself.  Without training documents every
     token is unknown.
+
+    An n-gram's probability is its discounted relative frequency plus the
+    context's left-over weight times the probability in the shorter context;
+    single words have the add-half estimate.  N-grams are told apart by 64-bit
+    hashes.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    training = texts.where(learn)
-    counted = count_grams(training, share).groupBy("size", "key").agg(F.sum("count").alias("count"), F.max("gram").alias("gram")).checkpoint()
-    singles = counted.where("size = 1")
-    total, distinct = singles.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counted.where((F.col("count") >= max(2.0, share * total / 2)) & F.col("gram").isNotNull()).select("size", "count", "gram").collect()
-    least = max(2.0, share * total)
-    words = {bytes(row["gram"]): row["count"] for row in frequent if row["size"] == 1 and row["count"] >= least}
-    words = {END: words.pop(END, 0)} | dict(sorted(words.items()))
-    number = {word: at for at, word in enumerate(words)}
-    candidates = [tuple(number.get(word, -1) for word in bytes(row["gram"]).split(b"\n")) for row in frequent if row["size"] > 1]
-    exact = recount_grams(training, list(words), [gram for gram in candidates if min(gram) >= 0])
-    kept = {gram: count for gram, count in exact.items() if count >= least}
-    model = BackoffAutomaton(list(words), list(words.values()), kept, total, distinct)
-    shared = spark.sparkContext.broadcast(model)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbered = texts.withColumn("learn", F.coalesce(learn, F.lit(False))).mapInArrow(number_words, CHUNK)
+    chunks = numbered.withColumn("chunk", F.monotonically_increasing_id()).checkpoint()
+    size, total = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // CHUNK_TOKENS))
+    known = chunks.select("chunk")
+    for exchange, ask in enumerate((Chunk.ask_counts, Chunk.ask_triples, Chunk.ask_pair_weights), 1):
+        known = exchanged(chunks, known, exchange, ask, ranges)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            walked = [shared.value.walk(text.as_py()) for text in batch["text"]]
-            base, score, size, rare = zip(*walked, strict=True) if walked else ((), (), (), ())
-            yield pa.record_batch({"row": batch["row"], "doc_id": batch["doc_id"], "base": pa.array(base, pa.float64()), "model": pa.array(score, pa.float64()), "n_tokens": pa.array(size, pa.int64()), "rare": pa.array(rare, pa.list_(pa.int64()))})
-
-    walked = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(walk, "row long, doc_id long, base double, model double, n_tokens long, rare array<long>").checkpoint()
-    seen = F.coalesce("count", F.lit(0))
-    rare = walked.select("row", F.explode("rare").alias("key")).join(singles.select("key", "count"), "key", "left")
-    shares = rare.groupBy("row").agg(F.sum(F.log10((seen + 0.5) / F.lit(total + 0.5 * (distinct + 1)))).alias("rest"), F.count_if(seen == 0).alias("unknown"))
-    rest, unknown = F.coalesce("rest", F.lit(0.0)), F.coalesce("unknown", F.lit(0))
-    return walked.drop("rare").join(shares, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + rest).alias("base_score"), (F.col("model") + rest).alias("score")
-    )
+            for at in range(batch.num_rows):
+                yield Chunk(batch.slice(at, 1).to_pylist()[0]).scores(total)
+
+    return chunks.join(known, "chunk").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

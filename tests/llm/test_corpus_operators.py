@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter, defaultdict
+from functools import cached_property
 
 import numpy as np
 import pytest
@@ -189,10 +192,73 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert toxicity.score_documents(docs, toxicity.train_on_labels(docs, known.limit(0))).where("score > 0").isEmpty()
 
 
+class BackoffAutomaton:
+    """All of the model in memory: states for contexts, arcs for n-grams, failure arcs with backoff weights.
+
+    ``words`` are the frequent words with the end token first, ``counts`` their
+    training counts and ``grams`` the counts of longer n-grams.  An n-gram's
+    parts are n-grams at least as frequent.  Its
+    probability is its discounted relative frequency plus the context's left-over
+    weight times the probability in the shorter context; single words have the
+    add-half estimate over ``total`` tokens and ``distinct`` words.
+    """
+
+    def __init__(self, words: list[bytes], counts: list[int], grams: dict[tuple[int, ...], int], total: int, distinct: int):
+        self.words, self.counts, self.grams, self.total, self.distinct = words, counts, grams, total, distinct
+
+    def single(self, count: int) -> float:
+        return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+
+    @cached_property
+    def numbers(self) -> dict[bytes, int]:
+        return {word: number for number, word in enumerate(self.words)}
+
+    @cached_property
+    def arcs(self) -> tuple[list[dict[int, tuple[float, int]]], list[float], list[int]]:
+        """Arcs (log-probability, next state) by state and word; backoff weights; failure targets."""
+        count_of = {(number,): count for number, count in enumerate(self.counts)} | self.grams
+        left: defaultdict[tuple[int, ...], float] = defaultdict(lambda: 1.0)
+        for gram, count in self.grams.items():
+            left[gram[:-1]] -= (count - language_model.DISCOUNT) / count_of[gram[:-1]]
+        states = {(): 0} | {context: number for number, context in enumerate(sorted(left, key=lambda context: (len(context), context)), 1)}
+
+        def state(context: tuple[int, ...]) -> int:
+            while context not in states:
+                context = context[1:]
+            return states[context]
+
+        probability = {(number,): self.single(count) for number, count in enumerate(self.counts)}
+        arcs: list[dict[int, tuple[float, int]]] = [{} for _ in states]
+        for gram in sorted(count_of, key=len):
+            if len(gram) > 1:
+                probability[gram] = (count_of[gram] - language_model.DISCOUNT) / count_of[gram[:-1]] + left[gram[:-1]] * probability[gram[1:]]
+            arcs[states[gram[:-1]]][gram[-1]] = math.log10(probability[gram]), state(gram[-2:])
+        backoff = [0.0] + [math.log10(max(left[context], 1e-9)) for context in states if context]
+        return arcs, backoff, [0] + [state(context[1:]) for context in states if context]
+
+    def walk(self, words: list[bytes]) -> float:
+        """Log-probability of the words; those without an arc of their own count as unseen."""
+        arcs, backoff, failure = self.arcs
+        state, score = self.start, 0.0
+        for word in words:
+            number = self.numbers.get(word)
+            while state and number not in arcs[state]:
+                score += backoff[state]
+                state = failure[state]
+            step, state = arcs[state].get(number, (math.log10(self.single(0)), 0))
+            score += step
+        return score
+
+    @cached_property
+    def start(self) -> int:
+        """The state after an end token, in which every text begins."""
+        return self.arcs[0][0][0][1]
+
+
 def test_automaton_probabilities_sum_to_one():
     words, counts = [language_model.END, b"a", b"b"], [4, 6, 5]
     grams = {(1, 2): 4, (0, 1): 3, (2, 1): 2, (0, 1, 2): 2}
-    model = language_model.BackoffAutomaton(words, counts, grams, total=15, distinct=3)
+    model = BackoffAutomaton(words, counts, grams, total=15, distinct=3)
     arcs, backoff, failure = model.arcs
     for state in range(len(arcs)):
         total = model.single(0)
@@ -221,6 +287,32 @@ def test_likelihood_prefers_seen_phrases(spark):
     assert language_model.score_texts(docs_of(spark, []), F.lit(True)).count() == 0
 
 
+def test_likelihood_matches_an_automaton_in_memory(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    chance = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(60)]
+    texts = [" ".join(chance.choices(vocabulary, [1 / (n + 1) for n in range(60)], k=chance.randint(0, 30))) for _ in range(400)]
+    split = [language_model.tokens(text.encode()) for text in texts]
+    counts = Counter(tuple(([language_model.END] * (size > 1) + words)[at : at + size]) for words in split[:300] for size in (1, 2, 3) for at in range(len(words) + (size > 1) - size + 1))
+    words = [language_model.END, *sorted({gram[0] for gram in counts if len(gram) == 1} - {language_model.END})]
+    number = {word: at for at, word in enumerate(words)}
+    grams = {tuple(map(number.get, gram)): count for gram, count in counts.items() if len(gram) > 1 and count >= 2}
+    model = BackoffAutomaton(words, [counts[word,] for word in words], grams, sum(map(len, split[:300])), len(words))
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 500)
+    scored = language_model.score_texts(docs_of(spark, texts).repartition(3), F.col("doc_id") < 300).orderBy("doc_id").collect()
+    assert [row["score"] for row in scored] == pytest.approx([model.walk(words) for words in split])
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["to and fro " * 100_000] * 3 + ["red green blue", "blue green red"] * 2 + ["red green", "green green"]
+    scored = language_model.score_texts(docs_of(spark, texts), F.col("doc_id") < 7).orderBy("doc_id").collect()
+    assert scored[7]["base_score"] == pytest.approx(scored[8]["base_score"], abs=1)
+    assert scored[7]["score"] > scored[8]["score"] + 2
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     texts = ["Write to Ana.Lee@mail.example.com or call +1 (017) 555-7713.", "ana.lee@mail.example.com from 10.1.2.3; card 4111-1111-1111-1111", "Mrs. Emma Keller left. Keller, 8.8.8.8", None, "nothing here"]
     rows = surrogates.replace_personal_data(docs_of(spark, texts), b"key").orderBy("doc_id").collect()
