@@ -15,6 +15,8 @@ size, one pass over the documents for each part.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -30,11 +32,15 @@ from carteira.llm.lookup import without_ids
 SHINGLE = 5
 RADIUS = 19
 BLOCKS = ((0, 7), (7, 7), (14, 7), (21, 7), (28, 6), (34, 6), (40, 6), (46, 6), (52, 6), (58, 6))
-#: ASCII capitals to small letters, all other ASCII that is neither letter nor digit to a space.
-PLAIN = bytes(code + 32 if 65 <= code <= 90 else code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
+WORD = re.compile(r"[^\W_]+")
 MATCH = "doc_id long, item_id long, similarity double, start_word long, words long"
 
 
+def words_of(text: bytes) -> list[str]:
+    """Runs of letters and digits of any script, without regard to case or to how accents are encoded."""
+    return WORD.findall(unicodedata.normalize("NFC", text.decode(errors="replace").casefold()))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each value (the finaliser of splitmix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -69,12 +75,12 @@ class BenchmarkIndex:
 
     def __init__(self, items: Iterable[tuple[int, bytes]], threshold: float):
         self.threshold = threshold
-        self.codes: dict[bytes, int] = {}
+        self.codes: dict[str, int] = {}
         self.items: list[tuple[int, int, int, Counter]] = []
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
         shingles: set[int] = set()
         for item_id, text in items:
-            words = text.translate(PLAIN).split()
+            words = words_of(text)
             if len(words) < SHINGLE:
                 continue
             codes = np.array([self.codes.setdefault(word, len(self.codes) + 1) for word in words], dtype=np.uint64)
@@ -96,7 +102,7 @@ class BenchmarkIndex:
 
     def matches(self, text: bytes) -> Iterator[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window for each item that a text contains."""
-        words = text.translate(PLAIN).split()
+        words = words_of(text)
         if len(words) < SHINGLE or not self.items:
             return
         hashes = shingle_hashes(np.fromiter(map(self.codes.get, words, repeat(0)), dtype=np.uint64, count=len(words)))
@@ -126,7 +132,7 @@ class BenchmarkIndex:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, part_bytes: int = 8 << 20) -> DataFrame:
     """(doc_id, item_id, similarity, start_word, words) for each benchmark item that a document contains.
 
-    Words are compared without regard to case and ASCII punctuation.  Items of
+    Words are compared without regard to case and punctuation.  Items of
     fewer than five words are no evidence and match nothing, like null and empty
     texts.  Repeated documents or items give repeated rows.  ``benchmark``
     (item_id, text) is read in parts of about ``part_bytes`` bytes.

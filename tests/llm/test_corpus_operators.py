@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from functools import cached_property
 
@@ -169,6 +170,14 @@ def test_benchmark_items_match_brute_force(spark):
     assert decontamination.drop_contaminated(docs_of(spark, [docs[0], "clean"]), benchmark).columns == DOCS.replace(",", "").split()[::2]
 
 
+def test_benchmark_items_in_other_case_and_encoding_are_found(spark):
+    item = "Él señaló que la canción – más allá del río – sonó después, größer und schöner; ПРИВЕТ мир"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [item.upper(), unicodedata.normalize("NFD", item), item.replace("–", ","), "nothing of it in these few words"]
+    found = decontamination.find_benchmark_items(docs_of(spark, texts), benchmark).collect()
+    assert sorted((row["doc_id"], row["similarity"]) for row in found) == [(0, 1.0), (1, 1.0), (2, 1.0)]
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     chance = random.Random(2)
     neutral = [f"n{n}" for n in range(200)]
