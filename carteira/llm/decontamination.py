@@ -6,7 +6,8 @@ fingerprint.  Fingerprints are cut into blocks, and an index of the items'
 blocks with all their one-bit variants returns every item within the radius:
 with ten blocks and 19 differing bits some block differs in at most one bit.
 The similarity of the shingles, weighted by how often each occurs, is then
-computed exactly.
+computed exactly.  A document shorter than an item is one window for it, and is
+compared with every longer item that shares a shingle with it.
 
 The benchmark is a stated query set.  It is held in memory in parts of bounded
 size, one pass over the documents for each part.
@@ -78,21 +79,24 @@ class BenchmarkIndex:
         self.codes: dict[str, int] = {}
         self.items: list[tuple[int, int, int, Counter]] = []
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        shingles: set[int] = set()
         for item_id, text in items:
             words = words_of(text)
             if len(words) < SHINGLE:
                 continue
             codes = np.array([self.codes.setdefault(word, len(self.codes) + 1) for word in words], dtype=np.uint64)
             hashes = shingle_hashes(codes)
-            shingles.update(hashes.tolist())
             fingerprint = window_fingerprint(hashes)
             for block, (at, size) in enumerate(BLOCKS):
                 value = fingerprint >> at & (1 << size) - 1
                 for near in (value, *(value ^ 1 << bit for bit in range(size))):
                     self.blocks[len(words), block, near].append(len(self.items))
             self.items.append((item_id, len(words), fingerprint, Counter(hashes.tolist())))
-        self.shingles = np.array(sorted(shingles), dtype=np.uint64)
+        distinct = [np.fromiter(shingles, np.uint64, len(shingles)) for _, _, _, shingles in self.items]
+        holders, held = np.repeat(np.arange(len(distinct)), list(map(len, distinct))), np.concatenate([np.zeros(0, dtype=np.uint64), *distinct])
+        #: Items in order of the shingles they hold, one entry for each; ``first`` is where a shingle's items begin.
+        self.holders = holders[np.argsort(held, kind="stable")]
+        self.shingles, counts = np.unique(held, return_counts=True)
+        self.first = np.cumsum([0, *counts])
         self.sizes = sorted({size for _, size, _, _ in self.items})
 
     def near_items(self, size: int, fingerprint: int) -> set[int]:
@@ -100,6 +104,12 @@ class BenchmarkIndex:
         candidates = {item for block, (at, bits) in enumerate(BLOCKS) for item in self.blocks.get((size, block, fingerprint >> at & (1 << bits) - 1), ())}
         return {item for item in candidates if (self.items[item][2] ^ fingerprint).bit_count() <= RADIUS}
 
+    def longer_items(self, size: int, shingles: np.ndarray) -> set[int]:
+        """Items of more than ``size`` words that hold one of the shingles."""
+        at = np.searchsorted(self.shingles, shingles)
+        found = [self.holders[self.first[place] : self.first[place + 1]] for place in np.unique(at).tolist()]
+        return {item for item in np.unique(np.concatenate(found)).tolist() if self.items[item][1] > size}
+
     def matches(self, text: bytes) -> Iterator[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window for each item that a text contains."""
         words = words_of(text)
@@ -109,9 +119,16 @@ class BenchmarkIndex:
         known = np.flatnonzero(hashes)
         where = np.minimum(np.searchsorted(self.shingles, hashes[known]), len(self.shingles) - 1)
         hits = np.zeros(len(hashes) + 1, dtype=np.int64)
-        hits[known[self.shingles[where] == hashes[known]] + 1] = 1
+        shared = known[self.shingles[where] == hashes[known]]
+        hits[shared + 1] = 1
         hits = np.cumsum(hits)
         best: dict[int, tuple[float, int]] = {}
+        if len(words) < self.sizes[-1] and len(shared) and len(shared) >= self.threshold * len(hashes):
+            weights = Counter(hashes.tolist())
+            for item in self.longer_items(len(words), hashes[shared]):
+                similarity = weighted_similarity(weights, self.items[item][3])
+                if similarity >= self.threshold:
+                    best[item] = similarity, 0
         for size in self.sizes:
             count = size - SHINGLE + 1
             needed = math.ceil(2 * self.threshold / (1 + self.threshold) * count - 1e-9)
@@ -126,7 +143,7 @@ class BenchmarkIndex:
                     if similarity >= self.threshold and similarity > best.get(item, (0.0, 0))[0]:
                         best[item] = similarity, start
         for item, (similarity, start) in sorted(best.items()):
-            yield self.items[item][0], similarity, start, self.items[item][1]
+            yield self.items[item][0], similarity, start, min(self.items[item][1], len(words))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, part_bytes: int = 8 << 20) -> DataFrame:

@@ -153,6 +153,7 @@ def test_benchmark_items_match_brute_force(spark):
         if at % 3 == 2:
             item[len(item) // 2] = "changed"
         docs.append(" ".join([*chance.choices(words, k=at), *item, *chance.choices(words, k=20)]).upper().replace(" ", ", "))
+    docs += [" ".join(item.split()[cut:]) for item in items[:30] for cut in (1, 2, 4)] + [" ".join(item.split()[:-1]) for item in items[:30]]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(row["doc_id"], row["item_id"]) for row in decontamination.find_benchmark_items(docs_of(spark, [*docs, None, ""]), benchmark, part_bytes=1000).collect()}
 
@@ -164,9 +165,10 @@ def test_benchmark_items_match_brute_force(spark):
         tokens = re.findall(r"\w+", text.lower())
         for item, own in enumerate(items[:30]):
             size = len(own.split())
-            if any(decontamination.weighted_similarity(shingles(tokens[at : at + size]), shingles(own.split())) >= 0.8 for at in range(len(tokens) - size + 1)):
+            if any(decontamination.weighted_similarity(shingles(tokens[at : at + size]), shingles(own.split())) >= 0.8 for at in range(max(1, len(tokens) - size + 1)) if len(tokens) >= 5):
                 expected.add((doc, item))
     assert found == expected and len(found) >= 20
+    assert len({doc for doc, _ in found if doc >= 60}) >= 20
     assert decontamination.drop_contaminated(docs_of(spark, [docs[0], "clean"]), benchmark).columns == DOCS.replace(",", "").split()[::2]
 
 
