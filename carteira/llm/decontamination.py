@@ -25,10 +25,11 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.lookup import without_ids
+from carteira.llm.lookup import rows_where
 
 SHINGLE = 5
 RADIUS = 19
@@ -146,6 +147,15 @@ class BenchmarkIndex:
             yield self.items[item][0], similarity, start, min(self.items[item][1], len(words))
 
 
+def benchmark_parts(benchmark: DataFrame, threshold: float, part_bytes: int) -> Iterator[Broadcast[BenchmarkIndex]]:
+    """Indexes that together hold all items, each of about ``part_bytes`` bytes of text."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(((row["item_id"], bytes(row["text"])) for row in rows), threshold))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, part_bytes: int = 8 << 20) -> DataFrame:
     """(doc_id, item_id, similarity, start_word, words) for each benchmark item that a document contains.
 
@@ -154,15 +164,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     texts.  Repeated documents or items give repeated rows.  ``benchmark``
     (item_id, text) is read in parts of about ``part_bytes`` bytes.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
-    def search(part: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(BenchmarkIndex(((row["item_id"], bytes(row["text"])) for row in rows), threshold))
-
+    def search(index: Broadcast[BenchmarkIndex]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) for match in index.value.matches(text.as_py() or b"")]
@@ -171,9 +175,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
 
         return texts.mapInArrow(scan, MATCH)
 
-    return reduce(DataFrame.union, map(search, range(parts)))
+    return reduce(DataFrame.union, map(search, benchmark_parts(benchmark, threshold, part_bytes)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, part_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` without those that contain a benchmark item."""
-    return without_ids(docs, find_benchmark_items(docs, benchmark, threshold).select("doc_id").distinct())
+    for index in benchmark_parts(benchmark, threshold, part_bytes):
+        docs = rows_where(docs, lambda text, index=index: next(index.value.matches(text), None) is None)
+    return docs

@@ -1,14 +1,21 @@
-"""Filter a table by the ids that another one lists."""
+"""Filter a table by a judgement of each row's text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is not among ``dropped`` (one column of ids); rows without an id stay.
+def rows_where(docs: DataFrame, keep: Callable[[bytes], bool]) -> DataFrame:
+    """The rows of ``docs`` whose text ``keep`` accepts; a null text counts as empty.
 
-    Rows that share an id stay or go together.
+    Each row is judged by itself, whatever its id.
     """
-    gone = dropped.toDF("_dropped_id")
-    return docs.join(gone, docs[id_column] == gone["_dropped_id"], "left_anti")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keep(text.as_py() or b"") for text in batch["text"].cast(pa.binary())], pa.bool_()))
+
+    return docs.mapInArrow(scan, docs.schema)

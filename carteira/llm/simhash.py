@@ -29,7 +29,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.lookup import without_ids
 from carteira.operators.graph import connected_components
 from carteira.operators.skew import hashed_slice, spread_lookup
 from carteira.sources.tables import ensure_checkpoint_dir
@@ -105,7 +104,7 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.stack(filed, axis=1), np.concatenate(looked), np.concatenate(owners)
 
 
-def fingerprint_documents(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def fingerprint_documents(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text", id_type: str = "long") -> DataFrame:
     """(doc_id, fingerprint) of every document; a null text counts as empty."""
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +112,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3, id_column: st
             values = np.array([simhash(text.as_py() or b"", shingle_words) for text in batch["text"]], dtype=np.uint64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(values.view(np.int64))})
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text")).mapInArrow(fingerprints, "doc_id long, fingerprint long")
+    return docs.select(F.col(id_column).cast(id_type).alias("doc_id"), F.col(text_column).cast("binary").alias("text")).mapInArrow(fingerprints, f"doc_id {id_type}, fingerprint long")
 
 
 def link_fingerprints(distinct: DataFrame, crowd: int = 64) -> DataFrame:
@@ -147,7 +146,7 @@ def link_fingerprints(distinct: DataFrame, crowd: int = 64) -> DataFrame:
     return met.union(shared)
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_near_copies(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text", id_type: str = "long") -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
     Documents whose fingerprints differ by at most two bits are linked, and
@@ -158,7 +157,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, id_column: str = "
     search once, as one fingerprint.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = fingerprint_documents(docs, shingle_words, id_column, text_column).checkpoint()
+    prints = fingerprint_documents(docs, shingle_words, id_column, text_column, id_type).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     labels = connected_components(link_fingerprints(distinct.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
     placed = distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
@@ -168,6 +167,17 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, id_column: str = "
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``docs`` with the document of smallest id of each group of near copies."""
-    found = find_near_copies(docs, shingle_words)
-    return without_ids(docs, found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    """``docs`` with one row of each group of near copies: that of the smallest id.
+
+    Rows are told apart by id and text.  A row without an id stays only if no row
+    of its group has one.  Of rows with equal id and text any one stays.
+    """
+    ordered = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)).cast("long"))), 16, "0")
+    marked = docs.withColumn("_row_key", F.concat(F.coalesce(ordered, F.lit("~")), F.sha2(F.coalesce("text", F.lit("")), 256)))
+    found = find_near_copies(marked, shingle_words, "_row_key", id_type="string").groupBy(F.col("doc_id").alias("_found_key"), "component_id").count().checkpoint()
+    same, first = F.col("_row_key") == F.col("_found_key"), F.col("_found_key") == F.col("component_id")
+    repeated = found.where(first & (F.col("count") > 1)).select("_found_key")
+    single = marked.join(found.where(~first | (F.col("count") > 1)).select("_found_key"), same, "left_anti").drop("_row_key")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates(["_row_key"]).drop("_row_key"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.lookup import without_ids
+from carteira.llm.lookup import rows_where
 
 START_BYTES = 4
 #: ASCII capitals to small letters, sentence ends to line ends, other ASCII but letters, digits and ' to spaces.
@@ -45,6 +45,18 @@ class SentenceModel:
             return 0.0
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + sum(weights)))))
 
+    def judge(self, text: bytes, offending: float = 0.5) -> tuple[float, list[dict]]:
+        """Score of a text, and its sentences that score ``offending`` or more."""
+        clean, at, found = 1.0, 0, []
+        for sentence in text.translate(SENTENCES).split(b"\n"):
+            if toxic := self.score(sentence):
+                clean *= 1 - toxic
+                if toxic >= offending:
+                    start = len(text[:at].decode())
+                    found.append({"start": start, "end": start + len(text[at : at + len(sentence)].decode()), "score": toxic})
+            at += len(sentence) + 1
+        return 1 - clean, found
+
 
 def train(samples: Iterable[tuple[bytes, int]], steps: int = 150, rate: float = 0.1, penalty: float = 1e-3, features: int = 500) -> SentenceModel:
     """Fit a model to (text, label) pairs by gradient steps through the noisy-or.
@@ -127,20 +139,9 @@ def score_documents(docs: DataFrame, model: SentenceModel, offending: float = 0.
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
-    def judge(text: bytes) -> tuple[float, list[dict]]:
-        clean, at, found, score = 1.0, 0, [], shared.value.score
-        for sentence in text.translate(SENTENCES).split(b"\n"):
-            if toxic := score(sentence):
-                clean *= 1 - toxic
-                if toxic >= offending:
-                    start = len(text[:at].decode())
-                    found.append({"start": start, "end": start + len(text[at : at + len(sentence)].decode()), "score": toxic})
-            at += len(sentence) + 1
-        return 1 - clean, found
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = [judge(text.as_py()) for text in batch["text"]]
+            judged = [shared.value.judge(text.as_py(), offending) for text in batch["text"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array([score for score, _ in judged], pa.float64()), "sentences": pa.array([found for _, found in judged], kind)})
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
@@ -149,5 +150,5 @@ def score_documents(docs: DataFrame, model: SentenceModel, offending: float = 0.
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more under a model trained on ``labels``."""
-    scored = score_documents(docs, train_on_labels(docs, labels))
-    return without_ids(docs, scored.where(F.col("score") >= threshold).select("doc_id"))
+    model = docs.sparkSession.sparkContext.broadcast(train_on_labels(docs, labels))
+    return rows_where(docs, lambda text: model.value.judge(text)[0] < threshold)

@@ -324,6 +324,25 @@ def test_rare_phrases_count_in_a_large_corpus(spark):
     assert scored[7]["score"] > scored[8]["score"] + 2
 
 
+def test_rows_are_dropped_by_their_own_text_not_by_id(spark):
+    long = " ".join(f"w{n}" for n in range(200))
+    rows = [(-3, long), (5, long.upper()), (None, long), (5, "quite another text"), (None, "a third text of its own"), (7, "said twice by one"), (7, "said twice by one"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(frame):
+        return sorted(map(tuple, frame.collect()), key=repr)
+
+    assert left(simhash.drop_near_copies(docs)) == sorted([rows[0], *rows[3:6], rows[7]], key=repr)
+    benchmark = spark.createDataFrame([(1, long), (2, "said twice by one person")], "item_id long, text string")
+    assert left(decontamination.drop_contaminated(docs, benchmark, part_bytes=500)) == sorted(rows[3:], key=repr)
+    chance = random.Random(3)
+    known = [(at, " ".join(chance.choices([f"n{n}" for n in range(50)], k=9)) + " vile" * (at % 3 == 0)) for at in range(10, 310)]
+    labels = spark.createDataFrame([(at, int(at % 3 == 0)) for at, _ in known], "doc_id long, toxic int")
+    extra = [(1, "n1 n2 vile"), (1, "n1 n2 n3"), (None, "n4 vile"), (None, "n4 n5")]
+    passed = toxicity.drop_toxic(spark.createDataFrame([*known, *extra], "doc_id long, text string"), labels)
+    assert left(passed.where("doc_id is null or doc_id = 1")) == sorted([extra[1], extra[3]], key=repr)
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     texts = ["Write to Ana.Lee@mail.example.com or call +1 (017) 555-7713.", "ana.lee@mail.example.com from 10.1.2.3; card 4111-1111-1111-1111", "Mrs. Emma Keller left. Keller, 8.8.8.8", None, "nothing here"]
     rows = surrogates.replace_personal_data(docs_of(spark, texts), b"key").orderBy("doc_id").collect()
