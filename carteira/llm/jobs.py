@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import chat, decontamination, exact_dedup, language_model, packing, secrets, simhash, surrogates, toxicity, warc
+from carteira.llm import byte_pairs, chat, decontamination, exact_dedup, language_model, packing, repetition, secrets, simhash, surrogates, toxicity, warc, whitening
 from carteira.sources.tables import read_raw
 
 
@@ -82,3 +82,35 @@ def pseudonymous_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations as training texts, once for each participant."""
     return chat.rotate_perspectives(read_raw(spark, data_dir, "conversations"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded again."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_raw(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest run, and digests of all runs and of the text without repeats."""
+    found = repetition.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("length"), run["start"], run["period"])))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("_longest.start").alias("start"),
+        (-F.col("_longest.length")).alias("length"),
+        F.col("_longest.period").alias("period"),
+        F.floor(-1000 * F.col("_longest.length") / F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 32 strongest components, whitened."""
+    rows = whitening.whiten_embeddings(read_raw(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))

@@ -1,10 +1,13 @@
-"""Filter a table by a judgement of each row's text."""
+"""Row-wise work on texts: filters by a judgement of each text, and batches cut to a bounded size."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -19,3 +22,10 @@ def rows_where(docs: DataFrame, keep: Callable[[bytes], bool]) -> DataFrame:
             yield batch.filter(pa.array([keep(text.as_py() or b"") for text in batch["text"].cast(pa.binary())], pa.bool_()))
 
     return docs.mapInArrow(scan, docs.schema)
+
+
+def slices_by_size(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch whose texts take up about ``size`` bytes together; one longer text stands alone."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    yield from (batch.slice(start, end - start) for start, end in pairwise(edges) if end > start)
