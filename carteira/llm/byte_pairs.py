@@ -102,49 +102,57 @@ class Encoder:
         places = np.arange(leaves)
         tokens = self.byte_ids[np.frombuffer(b"".join([piece.ljust(leaves, b"\0") for piece in pieces]), np.uint8).reshape(-1, leaves)]
         alive = places < sizes[:, None]
-        before, after = np.tile(places - 1, (len(pieces), 1)), np.tile(places + 1, (len(pieces), 1))
-        tree = np.full((len(pieces), 2 * leaves), NOTHING)
         ranks = np.where(alive[:, 1:], self.pair_ranks(tokens[:, :-1], tokens[:, 1:]), NOTHING)
+        tree = np.full((len(pieces), 2 * leaves), NOTHING)
         tree[:, leaves:-1] = np.where(ranks < NOTHING, ranks * leaves + places[:-1], NOTHING)
         width = leaves
         while width > 1:
             tree[:, width // 2 : width] = np.minimum(tree[:, width : 2 * width : 2], tree[:, width + 1 : 2 * width : 2])
             width //= 2
-
-        def update(rows: np.ndarray, at: np.ndarray, right: np.ndarray | None) -> None:
-            """Set the leaves of the pairs that start at ``at``; without ``right`` there is none."""
-            if right is None:
-                values = np.full(len(rows), NOTHING)
-            else:
-                inside = np.minimum(right, leaves - 1)
-                ranks = self.pair_ranks(tokens[rows, at], tokens[rows, inside])
-                values = np.where((right < sizes[rows]) & (ranks < NOTHING), ranks * leaves + at, NOTHING)
-            node = leaves + at
-            tree[rows, node] = values
-            while node[0] > 1:
-                node = node // 2
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
-
-        rows = np.flatnonzero(tree[:, 1] < NOTHING)
-        while len(rows):
-            rank, at = np.divmod(tree[rows, 1], leaves)
-            joined, earlier = after[rows, at], before[rows, at]
-            following = after[rows, at] = after[rows, joined]
-            tokens[rows, at], alive[rows, joined] = rank, False
-            more = following < sizes[rows]
-            before[rows[more], following[more]] = at[more]
-            update(rows, joined, None)
-            update(rows, at, following)
-            if (led := earlier >= 0).any():
-                update(rows[led], earlier[led], at[led])
-            rows = rows[tree[rows, 1] < NOTHING]
+        # From here on a position is counted over all rows, and so is a node of the trees.
+        before, after = np.tile(places - 1, len(pieces)), np.tile(places + 1, len(pieces))
+        nodes, token_at, living = tree.ravel(), tokens.ravel(), alive.ravel()
+
+        def update(row: np.ndarray, at: np.ndarray, values: np.ndarray | int) -> None:
+            root, node = row * 2 * leaves, leaves + at
+            nodes[root + node] = values
+            for _ in range(leaves.bit_length() - 1):
+                node = node >> 1
+                left = root + 2 * node
+                nodes[root + node] = np.minimum(nodes[left], nodes[left + 1])
+
+        def pair(row: np.ndarray, at: np.ndarray, right: np.ndarray) -> np.ndarray:
+            ranks = self.pair_ranks(token_at[row * leaves + at], token_at[row * leaves + right])
+            return np.where(ranks < NOTHING, ranks * leaves + at, NOTHING)
+
+        row = np.flatnonzero(tree[:, 1] < NOTHING)
+        while len(row):
+            rank, at = np.divmod(tree[row, 1], leaves)
+            here = row * leaves
+            joined, earlier = after[here + at], before[here + at]
+            following = after[here + at] = after[here + joined]
+            token_at[here + at], living[here + joined] = rank, False
+            update(row, joined, NOTHING)
+            more = following < sizes[row]
+            before[here[more] + following[more]] = at[more]
+            values = np.full(len(row), NOTHING)
+            values[more] = pair(row[more], at[more], following[more])
+            update(row, at, values)
+            led = earlier >= 0
+            update(row[led], earlier[led], pair(row[led], earlier[led], at[led]))
+            row = row[tree[row, 1] < NOTHING]
         ids, ends = tokens[alive].astype("<u4").tobytes(), np.cumsum(alive.sum(axis=1)) * 4
         return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
     def merge(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Packed token ids by piece; a piece that is a token is not merged."""
-        short = [piece for piece in pieces if len(piece) <= self.row_bytes and piece not in self.ranks]
-        ids = dict(zip(short, self.merge_rows(short), strict=True)) if short else {}
+        ids: dict[bytes, bytes] = {}
+        least = 0
+        for most in (8, 16, self.row_bytes):
+            rows = [piece for piece in pieces if least < len(piece) <= most and piece not in self.ranks]
+            if rows:
+                ids |= zip(rows, self.merge_rows(rows), strict=True)
+            least = most
         for piece in pieces:
             if piece not in ids:
                 ids[piece] = np.array([self.ranks[piece]] if piece in self.ranks else merge_pairs(piece, self.ranks), dtype="<u4").tobytes()
@@ -154,7 +162,7 @@ class Encoder:
         """Little-endian unsigned 32-bit token ids of each text."""
         words = [STRETCH.findall(text) for text in texts]
         distinct = set(chain.from_iterable(words))
-        if len(self.known) + len(distinct) > self.room:
+        if len(self.known) > self.room:
             self.known = {}
         parts = {word: [part.encode() for part in SPLIT.findall(word)] for word in distinct if word not in self.known}
         ids = self.merge(list(set(chain.from_iterable(parts.values()))))
