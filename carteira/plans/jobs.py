@@ -19,7 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.functions.cleaning import age_band, age_years, digits_only, normalize_phone_digits, phone_rule
-from carteira.operators import accounts, analytics, approx, events, incentives, kpis, layers, models, names, profiling, quality, restatement
+from carteira.operators import (
+    accounts,
+    analytics,
+    approx,
+    dependencies,
+    drift,
+    effects,
+    events,
+    identities,
+    incentives,
+    kpis,
+    layers,
+    ledger,
+    models,
+    names,
+    profiling,
+    quality,
+    restatement,
+)
 from carteira.plans import incremental, pipeline
 from carteira.plans.chain import LayerChain
 from carteira.sources.tables import ensure_checkpoint_dir, merge_into_table, read_raw, read_table, work_dir, write_layer_table
@@ -533,3 +551,34 @@ def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     description = "Silver transactions with one spelling for each category, payment method and merchant."
     write_layer_table(spark, names.with_standard_names(silver, found), DEFAULT_NAMESPACE, "silver", "transactions_standard_names", description)
     return found
+
+
+# --- signals over time --------------------------------------------------------
+
+
+def cashback_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the later volume that cashback brought."""
+    return effects.cashback_effect(_chain(spark, data_dir).fact_transactions)
+
+
+def same_person_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts of people registered more than once under different contacts."""
+    ensure_checkpoint_dir(spark)
+    return identities.same_person_accounts(_chain(spark, data_dir).silver_users)
+
+
+def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing days whose values differ from the month before, from summaries in a fresh folder."""
+    return drift.landing_drift(spark, _chain(spark, data_dir).raw_transactions, work_dir(spark, "landing_drift", uuid.uuid4().hex))
+
+
+def column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the raw tables that determine others."""
+    c = _chain(spark, data_dir)
+    return dependencies.column_rules(c.raw_users, "raw_users").unionByName(dependencies.column_rules(c.raw_transactions, "raw_transactions"))
+
+
+def settlement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of settled payments, written to a fresh folder."""
+    c = _chain(spark, data_dir)
+    return ledger.settlement_ledger(spark, c.raw_transactions, c.status_updates, work_dir(spark, "settlement_ledger", uuid.uuid4().hex))

@@ -76,11 +76,11 @@ def write_layers(
 
 
 def _loader(spark: SparkSession, name: str):
-    return lambda: read_table(spark, name)
+    return lambda: spark.table(name)
 
 
 def run_checks(spark: SparkSession, namespace: str, include_bronze_checks: bool = False) -> DataFrame:
-    """Silver then gold (and optionally bronze) check results over written tables."""
+    """Silver then gold (and optionally bronze) check results over written tables, as they stand."""
     def t(layer, table):
         return _loader(spark, table_name(namespace, layer, table))
 

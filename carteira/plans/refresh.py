@@ -12,13 +12,25 @@ import argparse
 import datetime as dt
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carteira.operators.quality import QualityGateFailed, enforce_gate
 from carteira.plans.chain import LayerChain
 from carteira.plans.pipeline import full_refresh_run
 
 
+def report(results: DataFrame, summary: DataFrame) -> int:
+    """Print every check result and the summary; exit status 1 if the gate fails."""
+    results.show(results.count(), truncate=False)
+    summary.show(truncate=False)
+    try:
+        enforce_gate(summary)
+    except QualityGateFailed as exc:
+        print(exc, file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the raw Parquet tables")
@@ -35,14 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         spark, chain.raw_users, chain.raw_transactions, args.namespace, as_of=args.as_of or at.date().isoformat(), at=at,
         include_bronze_checks=args.bronze_checks,
     )
-    run.results.show(run.results.count(), truncate=False)
-    run.summary.show(truncate=False)
-    try:
-        enforce_gate(run.summary)
-    except QualityGateFailed as exc:
-        print(exc, file=sys.stderr)
-        return 1
-    return 0
+    return report(run.results, run.summary)
 
 
 if __name__ == "__main__":

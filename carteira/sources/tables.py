@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,29 @@ def table_name(namespace: str, layer: str, table: str) -> str:
     return f"`{layer_database(namespace, layer)}`.`{table}`"
 
 
+def incoming_name(name: str) -> str:
+    """Where a table's next version is registered until it takes the table's name."""
+    database, table = (part.strip("`") for part in name.split("."))
+    return f"`{database}`.`{table}__incoming`"
+
+
+def finish_replacement(spark: SparkSession, name: str) -> None:
+    """Give a table its new version if a run dropped the old one and then stopped.
+
+    A version is registered only once all of its rows are written, so it is
+    complete.  Does nothing to a table that exists.
+    """
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(incoming_name(name)):
+        try:
+            spark.sql(f"ALTER TABLE {incoming_name(name)} RENAME TO {name}")
+        except AnalysisException:
+            if not spark.catalog.tableExists(name):
+                raise
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Full scan of a catalog table."""
+    finish_replacement(spark, name)
     return spark.table(name)
 
 
@@ -52,12 +74,14 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: s
     Rows go to a folder of their own under the database's location, and the
     table moves there once they are complete.  ``df`` may therefore read the
     table, and a folder left by an earlier session is never in the way.  Folders
-    of earlier versions stay for their readers.
+    of earlier versions stay for their readers.  A run that stops at any point
+    leaves either version: ``finish_replacement`` completes the last step.
     """
     spark = df.sparkSession
     database, table = (part.strip("`") for part in name.split("."))
     location = spark.catalog.getDatabase(database).locationUri
-    incoming = f"`{database}`.`{table}__incoming`"
+    incoming = incoming_name(name)
+    finish_replacement(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {incoming}")
     writer = df.write.format(fmt).option("path", f"{location}/{table}-{uuid.uuid4().hex[:12]}")
     if bucket_by is not None:
@@ -65,7 +89,7 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: s
         writer = writer.bucketBy(n, bucket_by)
     writer.saveAsTable(incoming)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
+    finish_replacement(spark, name)
 
 
 def comment_table(spark: SparkSession, name: str, text: str) -> None:
@@ -132,7 +156,8 @@ def merge_into_table(
     database = layer_database(namespace, layer)
     name = table_name(namespace, layer, table)
     ensure_schema(spark, database)
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    finish_replacement(spark, name)
+    if spark.catalog.tableExists(name):
         stored, new = spark.table(name).alias("stored"), updates.withColumn("_new", F.lit(True)).alias("new")
         merged = stored.join(new, F.col(f"stored.`{key}`") == F.col(f"new.`{key}`"), "full_outer").select(
             *[F.when(F.col("_new"), F.col(f"new.`{c}`")).otherwise(F.col(f"stored.`{c}`")).alias(c) for c in updates.columns]
