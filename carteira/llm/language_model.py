@@ -20,6 +20,7 @@ However common an n-gram is, it enters an exchange once per chunk.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.decontamination import mixed
-from carteira.sources.tables import ensure_checkpoint_dir
+from carteira.sources.tables import ensure_checkpoint_dir, ensure_schema, overwrite_table
 
 #: The token that ends each text; words hold no blanks, so no word equals it.
 END = b" "
@@ -97,6 +98,45 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield finished()
 
 
+class Automaton:
+    """States with arcs by word; a word without an arc is tried again after the state's failure arc.
+
+    An arc's key is its state times ``words`` plus the word.  Scores are decimal logarithms.
+    """
+
+    def __init__(self, words: int, keys: np.ndarray, scores: np.ndarray, targets: np.ndarray, failures: np.ndarray, costs: np.ndarray):
+        order = np.argsort(keys)
+        self.words = words
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.scores, self.targets = scores[order], targets[order]
+        self.failures, self.costs = failures, costs
+
+    def walk(self, stream: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Read all texts from left to right, side by side, and return the score of each.
+
+        Every text begins in the state of the end token, word 0.
+        """
+        order = np.argsort(-lengths, kind="stable")
+        starts, longest = starts[order], lengths[order]
+        states, totals = np.ones(len(order), dtype=np.int64), np.zeros(len(order))
+        running = np.searchsorted(-longest, -np.arange(longest[0])) if len(order) else []
+        for place, count in enumerate(running):
+            words, left = stream[starts[:count] + place], np.arange(count)
+            while len(left):
+                keys = states[left] * self.words + words[left]
+                arcs = np.searchsorted(self.keys, keys)
+                found = self.keys[arcs] == keys
+                read, arcs = left[found], arcs[found]
+                totals[read] += self.scores[arcs]
+                states[read] = self.targets[arcs]
+                left = left[~found]
+                totals[left] += self.costs[states[left]]
+                states[left] = self.failures[states[left]]
+        scores = np.empty(len(order))
+        scores[order] = totals
+        return scores
+
+
 class Chunk:
     """N-grams of a chunk of texts, and what the exchanges so far (``sums_1`` and on) say about them.
 
@@ -177,11 +217,25 @@ class Chunk:
         single = (words + 0.5) / (total + 0.5 * (distinct + 1))
         backoff = 1 - taken / np.maximum(words, 1)
         double = np.where(often, (pairs - DISCOUNT) / np.maximum(words[self.first], 1), 0.0) + backoff[self.first] * single[self.last]
-        pair_backoff = np.ones(len(pairs) + 1)
-        pair_backoff[:-1][often] -= self.sums(3, self.pairs[often]) / pairs[often]
-        chance = np.ones(len(self.stream))
-        chance[self.places] = pair_backoff[self.pair_at[self.places - 1]] * double[self.pair_at[self.places]]
-        chance[places] += np.where(triples >= LEAST_COUNT, (triples - DISCOUNT) / pairs[context], 0.0)[triple_of]
+        pair_backoff = np.ones(len(pairs))
+        pair_backoff[often] -= self.sums(3, self.pairs[often]) / pairs[often]
+        ends = np.zeros(len(keys), dtype=np.int64)
+        ends[triple_of] = self.pair_at[places]
+        arcs = np.flatnonzero(triples >= LEAST_COUNT)
+        context, ends = context[arcs], ends[arcs]
+        triple = (triples[arcs] - DISCOUNT) / pairs[context] + pair_backoff[context] * double[ends]
+        # States: 0 without context, then one for each word, then one for each pair.
+        size, kept = len(words), np.flatnonzero(often)
+        of_pair = 1 + size + np.arange(len(pairs))
+        automaton = Automaton(
+            size,
+            np.concatenate([np.arange(size), (1 + self.first[kept]) * size + self.last[kept], of_pair[context] * size + self.last[ends]]),
+            np.log10(np.concatenate([single, double[kept], triple])),
+            np.concatenate([1 + np.arange(size), of_pair[kept], of_pair[ends]]),
+            np.concatenate([[0], np.zeros(size, dtype=np.int64), 1 + self.last]),
+            np.log10(np.concatenate([[1.0], backoff, pair_backoff])),
+        )
+        lengths = np.array(self.row["lengths"])
         alone, known = np.ones(len(self.stream)), np.zeros(len(self.stream), dtype=np.int64)
         alone[self.places], known[self.places] = single[self.stream[self.places]], words[self.stream[self.places]] > 0
         columns = {
@@ -190,7 +244,7 @@ class Chunk:
             "n_known": pa.array(np.add.reduceat(known, self.starts)),
             "train_tokens": pa.array(np.full(len(self.starts), total, dtype=np.int64)),
             "base_score": pa.array(np.add.reduceat(np.log10(alone), self.starts)),
-            "score": pa.array(np.add.reduceat(np.log10(chance), self.starts)),
+            "score": pa.array(automaton.walk(self.stream, self.starts + 1, lengths)),
         }
         return pa.record_batch(columns)
 
@@ -232,6 +286,14 @@ def exchanged(chunks: DataFrame, known: DataFrame, exchange: int, ask: Callable[
     return known.join(answers, "chunk").checkpoint()
 
 
+def stored_by_chunk(chunks: DataFrame) -> tuple[DataFrame, str]:
+    """The chunks read back from a table of this run, and its name; joins by chunk leave them where they are."""
+    ensure_schema(chunks.sparkSession, "carteira_corpus")
+    name = f"`carteira_corpus`.`chunks_{uuid.uuid4().hex}`"
+    overwrite_table(chunks, name, bucket_by="chunk")
+    return chunks.sparkSession.table(name), name
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Score all documents under a model of those for which the condition ``learn`` on doc_id holds.
 
@@ -250,7 +312,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     numbered = texts.withColumn("learn", F.coalesce(learn, F.lit(False))).mapInArrow(number_words, CHUNK)
-    chunks = numbered.withColumn("chunk", F.monotonically_increasing_id()).checkpoint()
+    chunks, table = stored_by_chunk(numbered.withColumn("chunk", F.monotonically_increasing_id()))
     size, total = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // CHUNK_TOKENS))
     known = chunks.select("chunk")
@@ -262,4 +324,6 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             for at in range(batch.num_rows):
                 yield Chunk(batch.slice(at, 1).to_pylist()[0]).scores(total)
 
-    return chunks.join(known, "chunk").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    scores = chunks.join(known, "chunk").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double").checkpoint()
+    spark.sql(f"DROP TABLE {table}")
+    return scores
