@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.operators.ranking import running_totals
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 RENDERED = "conv_id long, speaker string, part long, text string, learn array<struct<start:long,end:long>>"
 
@@ -42,19 +44,23 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     ``turns`` has conv_id, turn, role (the speaker) and text.  System turns set
     the scene and are nobody's perspective.  Turns are ordered by number, then
     speaker and text; turns without a number come first.  A null speaker is
-    called ``unknown`` and a null text is empty.  Exactly repeated turns count
-    once.  ``part`` numbers stretches of ``part_turns`` turn numbers, so that a
-    conversation of any length is rendered piece by piece; the pieces joined in
-    order are the whole dialogue.
+    called ``unknown`` and a null text is empty.  A repeated turn of one number
+    counts once; turns without a number are all kept.  ``part`` numbers stretches
+    of ``part_turns`` turns, so that a conversation of any length is rendered piece
+    by piece; the pieces joined in order are the whole dialogue.
     """
-    said = turns.select(
+    said = turns.groupBy(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).alias("part")
-    parts = said.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    ).agg(F.count(F.lit(1)).alias("times"))
+    said = said.withColumn("times", F.when(F.col("turn").isNull(), F.col("times")).otherwise(1))
+    placed = running_totals(said.select("conv_id", F.struct("turn", "speaker", "text").alias("said"), "times"), ["conv_id"], "said", ["times"])
+    through = F.col("_through_times")
+    numbered = placed.select("conv_id", "said", F.explode(F.sequence(through - F.col("times"), through - 1)).alias("place"))
+    parts = numbered.groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part")).agg(F.sort_array(F.collect_list(F.struct("place", "said"))).alias("turns"))
+    parts = parts.withColumn("turns", F.col("turns.said"))
     people = said.where("speaker <> 'system'").select(F.col("conv_id").alias("_conv_id"), F.col("speaker")).distinct()
     views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("_conv_id"))).select("conv_id", "speaker", "part", "turns")
 

@@ -1,4 +1,4 @@
-"""Row-wise work on texts: filters by a judgement of each text, and batches cut to a bounded size."""
+"""Row-wise work on texts: filters by a judgement of each text, finds that must not overlap, and batches cut to a bounded size."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+class Spans:
+    """Places of a text that are already part of a find."""
+
+    def __init__(self, length: int):
+        self.taken = bytearray(length)
+
+    def free(self, start: int, end: int) -> bool:
+        return self.taken.find(1, start, end) < 0
+
+    def add(self, start: int, end: int) -> None:
+        self.taken[start:end] = b"\1" * (end - start)
+
+
 def rows_where(docs: DataFrame, keep: Callable[[bytes], bool]) -> DataFrame:
     """The rows of ``docs`` whose text ``keep`` accepts; a null text counts as empty.
 

@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carteira.llm.lookup import Spans
+
 KINDS = ("assign", "access", "hex", "credential")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+#: A credential's name, also after a prefix (DB_PASSWORD, dbPassword), and its value.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|secret|auth)[_-]?key|auth|authorization|bearer|credentials?)["']?\x20{0,3}(?:[:=]|=>|\x20is\x20)\x20{0,3}["']?([^\s"'<>,;]{6,})""",
+    r"""(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|secret|auth)[_-]?key|auth|authorization|bearer|credentials?)["']?\x20{0,3}(?:[:=]|=>|\x20is\x20)\x20{0,3}["']?([^\s"'<>,;]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 #: The same context for a quick search of whole columns.
@@ -96,9 +99,12 @@ def secret_spans(text: str, ranks: dict[str, int], least_cost: float) -> list[di
     """All secrets of a text in order of start, then kind; offsets count characters."""
     found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(kind, *m.span(), m[0]) for kind, pattern in (("access", ACCESS), ("hex", HEX)) for m in pattern.finditer(text)]
+    taken = Spans(len(text))
+    for _, start, end, _ in found:
+        taken.add(start, end)
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
-        if not any(a < end and start < b for _, a, b, _ in found) and guess_cost(match[1], ranks) >= least_cost:
+        if taken.free(start, end) and guess_cost(match[1], ranks) >= least_cost:
             found.append(("credential", start, end, match[1]))
     found.sort(key=lambda secret: (secret[1], KINDS.index(secret[0])))
     return [{"kind": kind, "start": start, "end": end, "guesses_log10": guess_cost(value, ranks)} for kind, start, end, value in found]

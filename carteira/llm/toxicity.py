@@ -5,6 +5,9 @@ Each sentence gets a logistic score from its words, and a document's score is
 their noisy-or: the probability that at least one sentence is toxic.  Weights are
 trained through the noisy-or from document labels alone, so the same model
 then points at the offending sentences.
+
+Harmless sentences score a little above zero, and a long text has many of them.
+What that many sentences of clean documents add up to is therefore taken off.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ class SentenceModel:
     words: dict[bytes, float]
     starts: dict[bytes, float]
     bias: float
+    #: Mean and standard deviation of what a sentence of a clean document adds to a text's evidence.
+    noise: tuple[float, float] = (0.0, 0.0)
 
     def score(self, sentence: bytes) -> float:
         """Probability that a plain sentence is toxic; zero if none of its words has a weight."""
@@ -47,15 +52,20 @@ class SentenceModel:
 
     def judge(self, text: bytes, offending: float = 0.5) -> tuple[float, list[dict]]:
         """Score of a text, and its sentences that score ``offending`` or more."""
-        clean, at, found = 1.0, 0, []
-        for sentence in text.translate(SENTENCES).split(b"\n"):
+        evidence, at, found = 0.0, 0, []
+        read = characters = 0
+        sentences = text.translate(SENTENCES).split(b"\n")
+        for sentence in sentences:
             if toxic := self.score(sentence):
-                clean *= 1 - toxic
+                evidence -= math.log1p(-min(toxic, 1 - 1e-9))
                 if toxic >= offending:
-                    start = len(text[:at].decode())
-                    found.append({"start": start, "end": start + len(text[at : at + len(sentence)].decode()), "score": toxic})
+                    characters += len(text[read:at].decode())
+                    length = len(text[at : at + len(sentence)].decode())
+                    found.append({"start": characters, "end": characters + length, "score": toxic})
+                    read, characters = at + len(sentence), characters + length
             at += len(sentence) + 1
-        return 1 - clean, found
+        usual, spread = self.noise
+        return -math.expm1(-max(0.0, evidence - len(sentences) * usual - 2 * math.sqrt(len(sentences)) * spread)), found
 
 
 def train(samples: Iterable[tuple[bytes, int]], steps: int = 150, rate: float = 0.1, penalty: float = 1e-3, features: int = 500) -> SentenceModel:
@@ -63,12 +73,16 @@ def train(samples: Iterable[tuple[bytes, int]], steps: int = 150, rate: float =
 
     Words that occur in fewer than three samples share a weight with words of
     the same beginning.  The ``features`` words and beginnings whose presence
-    differs most between the labels get weights.  Without both labels every
+    differs most between the labels get weights.  A fifth of the clean texts is
+    kept apart to measure what harmless sentences score.  Without both labels every
     score is zero.
     """
-    texts, labels = [], []
+    texts, labels, unseen = [], [], []
     once: dict[bytes, bytes] = {}
-    for text, label in samples:
+    for number, (text, label) in enumerate(samples):
+        if not label and number % 5 == 4:
+            unseen.append(text)
+            continue
         texts.append([[once.setdefault(word, word) for word in sentence.split()] for sentence in text.translate(SENTENCES).split(b"\n")])
         labels.append(label)
     toxic = np.array(labels, dtype=float)
@@ -112,21 +126,40 @@ def train(samples: Iterable[tuple[bytes, int]], steps: int = 150, rate: float =
         slope, power = 0.9 * slope + 0.1 * gradient, 0.99 * power + 0.01 * gradient**2
         weights -= rate * (slope / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
     by_word = {word: float(weights[chosen[True, word]]) if (True, word) in chosen else 0.0 for word in known}
-    return SentenceModel(by_word, {start: float(weights[number]) for (whole, start), number in chosen.items() if not whole}, float(weights[-1]))
+    model = SentenceModel(by_word, {start: float(weights[number]) for (whole, start), number in chosen.items() if not whole}, float(weights[-1]))
+    added = np.array([-math.log1p(-min(model.score(sentence), 1 - 1e-9)) for text in unseen for sentence in text.translate(SENTENCES).split(b"\n")])
+    # The mean is taken at the upper end of what so many sentences can tell.
+    return replace(model, noise=(float(added.mean() + 2 * added.std() / math.sqrt(len(added))), float(added.std())) if len(added) else (0.0, 0.0))
+
+
+def drawn_sentences(text: bytes, size: int) -> bytes:
+    """Sentences from all over a text, together about ``size`` bytes; a text no longer than that stays whole."""
+    if len(text) <= size:
+        return text
+    sentences = text.translate(SENTENCES).split(b"\n")
+    step = len(text) / size
+    return b"\n".join([sentences[int(number * step)][:size] for number in range(int(len(sentences) / step))])[: 2 * size]
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, sample_documents: int = 8_000, longest_bytes: int = 1 << 16) -> SentenceModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, sample_documents: int = 8_000, most_bytes: int = 1 << 14) -> SentenceModel:
     """Train on a bounded sample of the labelled documents.
 
     The sample holds at most ``sample_documents`` labels (doc_id, toxic), picked
-    by a hash of the id, and of these the documents of up to ``longest_bytes``
-    bytes.  Rows without an id or a label are left out.
+    by a hash of the id.  Of a longer document it holds sentences of about
+    ``most_bytes`` bytes together, drawn from the whole text.  Rows without an id
+    or a label are left out.
     """
     picked = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("_label_id"), "toxic").orderBy(F.xxhash64("_label_id"), "toxic").limit(sample_documents)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    sample = docs.select("doc_id", text.alias("text")).where(F.octet_length("text") <= longest_bytes).join(F.broadcast(picked), F.col("doc_id") == F.col("_label_id"))
-    rows = sample.select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["toxic"]))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [drawn_sentences(text.as_py(), most_bytes) for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "text": pa.array(texts, pa.binary())})
+
+    sample = docs.select("doc_id", text.alias("text")).join(F.broadcast(picked), F.col("doc_id") == F.col("_label_id"))
+    drawn = sample.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(draw, "doc_id long, toxic int, text binary")
+    rows = sorted(drawn.collect(), key=lambda row: (row["doc_id"], row["toxic"], bytes(row["text"])))
     return train((bytes(row["text"]), row["toxic"]) for row in rows)
 
 

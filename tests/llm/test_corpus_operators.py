@@ -359,10 +359,11 @@ def test_surrogates_keep_type_format_and_identity(spark):
 
 
 def test_every_speaker_becomes_the_assistant_once(spark):
-    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 300, "ann", "Bye"), (2, None, None, "?"), (None, 1, "cy", "x")]
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 300, "ann", "Bye"), (2, None, None, "?"), (2, None, None, "?"), (None, 1, "cy", "x")]
     table = spark.createDataFrame([(*turn, "x") for turn in turns], "conv_id long, turn long, role string, text string, speaker string")
-    rows = {(row["conv_id"], row["speaker"], row["part"]): row for row in chat.rotate_perspectives(table).collect()}
-    assert set(rows) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (2, "unknown", -1), (None, "cy", 0)}
+    rows = {(row["conv_id"], row["speaker"], row["part"]): row for row in chat.rotate_perspectives(table, part_turns=3).collect()}
+    assert set(rows) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (2, "unknown", 0), (None, "cy", 0)}
+    assert rows[2, "unknown", 0]["text"].count("?<|im_end|>") == 2
     ann, bob = rows[1, "ann", 0], rows[1, "bob", 0]
     assert ann["text"] == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi <| im_end|><|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n"
     assert [ann["text"][span["start"] : span["end"]] for span in ann["learn"]] == ["Hi <| im_end|><|im_end|>"]
