@@ -40,6 +40,7 @@ END = b" "
 CHUNK_TOKENS = 2_000_000
 LEAST_COUNT = 2
 DISCOUNT = 0.6
+SPARE_BITS = 24
 #: The key under which chunks add up the number of distinct words.
 DISTINCT = np.zeros(1, dtype=np.uint64)
 CHUNK = "tokens long, trained long, doc_ids array<long>, learn array<boolean>, lengths array<int>, stream binary, words binary"
@@ -259,8 +260,8 @@ def add_up(rows: pa.Table) -> pa.Table:
     return pa.table({"chunk": rows["chunk"], "range": rows["range"], "sums": pa.array(list(map(pack, parts)), pa.binary())})
 
 
-def exchanged(chunks: DataFrame, known: DataFrame, exchange: int, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarray]], ranges: int) -> DataFrame:
-    """``known`` with a column ``sums_<exchange>``: the sums over all chunks for the keys that ``ask`` names."""
+def exchanged(chunks: DataFrame, exchange: int, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarray]], ranges: int, bits: int) -> DataFrame:
+    """(chunk, sums_<exchange>): the sums over all chunks for the keys that ``ask`` names, told apart by their first ``bits`` bits."""
     edges = np.array([(at << 64) // ranges for at in range(ranges)], dtype=np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,15 +276,14 @@ def exchanged(chunks: DataFrame, known: DataFrame, exchange: int, ask: Callable[
                     {
                         "chunk": pa.array([row["chunk"]] * len(cuts), pa.int64()),
                         "range": pa.array([part for part, _, _ in cuts], pa.int32()),
-                        "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
+                        "keys": pa.array([pack(np.diff(keys[a:b] >> np.uint64(64 - bits), prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
                         "numbers": pa.array([pack(numbers[a:b]) for _, a, b in cuts], pa.binary()),
                     }
                 )
 
-    sent = chunks.join(known, "chunk").mapInArrow(send, "chunk long, range int, keys binary, numbers binary")
+    sent = chunks.mapInArrow(send, "chunk long, range int, keys binary, numbers binary")
     sums = sent.groupBy("range").applyInArrow(add_up, "chunk long, range int, sums binary")
-    answers = sums.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "sums"))).alias(f"sums_{exchange}"))
-    return known.join(answers, "chunk").checkpoint()
+    return sums.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "sums"))).alias(f"sums_{exchange}"))
 
 
 def stored_by_chunk(chunks: DataFrame) -> tuple[DataFrame, str]:
@@ -305,25 +305,30 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     An n-gram's probability is its discounted relative frequency plus the
     context's left-over weight times the probability in the shorter context;
-    single words have the add-half estimate.  N-grams are told apart by 64-bit
-    hashes.
+    single words have the add-half estimate.  N-grams are told apart by hashes of
+    up to 64 bits.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     numbered = texts.withColumn("learn", F.coalesce(learn, F.lit(False))).mapInArrow(number_words, CHUNK)
     chunks, table = stored_by_chunk(numbered.withColumn("chunk", F.monotonically_increasing_id()))
+    tables = [table]
     size, total = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // CHUNK_TOKENS))
-    known = chunks.select("chunk")
+    # Two keys of one corpus agree by chance with a probability below 1 in 2 ** SPARE_BITS, whatever its size.
+    bits = min(64, size.bit_length() + SPARE_BITS)
     for exchange, ask in enumerate((Chunk.ask_counts, Chunk.ask_triples, Chunk.ask_pair_weights), 1):
-        known = exchanged(chunks, known, exchange, ask, ranges)
+        answers, table = stored_by_chunk(exchanged(chunks, exchange, ask, ranges, bits))
+        chunks = chunks.join(answers, "chunk")
+        tables.append(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 yield Chunk(batch.slice(at, 1).to_pylist()[0]).scores(total)
 
-    scores = chunks.join(known, "chunk").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double").checkpoint()
-    spark.sql(f"DROP TABLE {table}")
+    scores = chunks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double").checkpoint()
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
     return scores
