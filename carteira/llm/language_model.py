@@ -37,7 +37,7 @@ from carteira.sources.tables import ensure_checkpoint_dir, ensure_schema, overwr
 
 #: The token that ends each text; words hold no blanks, so no word equals it.
 END = b" "
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 LEAST_COUNT = 2
 DISCOUNT = 0.6
 SPARE_BITS = 24
