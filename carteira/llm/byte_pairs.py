@@ -81,7 +81,7 @@ class Encoder:
     of an array; long pieces are merged one by one.
     """
 
-    def __init__(self, ranks: dict[bytes, int], room: int = 500_000, row_bytes: int = 32):
+    def __init__(self, ranks: dict[bytes, int], room: int = 300_000, row_bytes: int = 32):
         self.ranks, self.room, self.row_bytes = ranks, room, row_bytes
         self.known: dict[str, bytes] = {}
         self.byte_ids = np.array([ranks[bytes([code])] for code in range(256)])
@@ -194,7 +194,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(ranks_path)
         for batch in batches:
-            for group in slices_by_size(batch, "text"):
+            for group in slices_by_size(batch, "text", 1 << 20):
                 ids = encoder.encode(group["text"].to_pylist())
                 yield pa.record_batch({"doc_id": group["doc_id"], "ids": pa.array(ids, pa.binary())})
 
