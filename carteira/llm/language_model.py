@@ -12,8 +12,8 @@ keys, and each chunk gets back the sums for its own keys:
 
 1. counts of words and word pairs;
 2. counts of triples whose pairs both occur at least twice (no other triple can),
-   and the share of each word's occurrences that its arcs take;
-3. the share of each pair's occurrences that its arcs take.
+   and how many of each word's occurrences its arcs leave over;
+3. how many of each pair's occurrences its arcs leave over.
 
 However common an n-gram is, it enters an exchange once per chunk.
 """
@@ -62,6 +62,12 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def shortened(numbers: np.ndarray) -> np.ndarray:
+    """Fractions rounded to 24 significant bits, so that they pack into half the bytes; whole numbers stay exact."""
+    rounded = ((numbers.view(np.int64) + (1 << 28)) >> 29 << 29).view(np.float64)
+    return np.where(numbers == np.floor(numbers), numbers, rounded)
+
+
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of texts as word numbers, with a key for each number; the end token has number 0."""
     numbers: defaultdict[bytes, int] = defaultdict()
@@ -170,9 +176,10 @@ class Chunk:
         sums[np.argsort(keys, kind="stable")] = np.concatenate([unpack(part["sums"], np.float64) for part in self.row[f"sums_{exchange}"]])
         return sums
 
-    def taken(self, context: np.ndarray, local: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-        """This chunk's part of the occurrences of each context that its arcs take."""
-        return np.bincount(context, np.where(counts >= LEAST_COUNT, local * (1 - DISCOUNT / np.maximum(counts, 1)), 0.0), size)
+    def left(self, occurrences: np.ndarray, context: np.ndarray, local: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What arcs leave over of this chunk's occurrences of each context."""
+        taken = np.where(counts >= LEAST_COUNT, local * (1 - DISCOUNT / np.maximum(counts, 1)), 0.0)
+        return np.maximum(occurrences - np.bincount(context, taken, len(occurrences)), 0.0)
 
     @cached_property
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +198,7 @@ class Chunk:
 
     @cached_property
     def second(self) -> tuple[np.ndarray, np.ndarray, float]:
-        """What arcs take of each word, counts of triples, and the number of distinct training words."""
+        """What arcs leave over of each word, counts of triples, and the number of distinct training words."""
         sums = self.sums(2, np.concatenate([DISTINCT, self.words, self.triples[0]]))
         return sums[1 : len(self.words) + 1], sums[len(self.words) + 1 :], round(sums[0])
 
@@ -202,24 +209,26 @@ class Chunk:
     def ask_triples(self) -> tuple[np.ndarray, np.ndarray]:
         keys, _, places, triple_of = self.triples
         words, pairs = self.counts
-        distinct = (self.local(self.stream[self.places], self.places, len(words)) / np.maximum(words, 1)).sum(keepdims=True)
-        taken = self.taken(self.first, self.local(self.pair_at[self.places], self.places, len(pairs)), pairs, len(words))
-        return np.concatenate([DISTINCT, self.words, keys]), np.concatenate([distinct, taken, self.local(triple_of, places, len(keys))])
+        own = self.local(self.stream[self.places], self.places, len(words))
+        distinct = (own / np.maximum(words, 1)).sum(keepdims=True)
+        left = self.left(own, self.first, self.local(self.pair_at[self.places], self.places, len(pairs)), pairs)
+        return np.concatenate([DISTINCT, self.words, keys]), np.concatenate([distinct, left, self.local(triple_of, places, len(keys))])
 
     def ask_pair_weights(self) -> tuple[np.ndarray, np.ndarray]:
         keys, context, places, triple_of = self.triples
         often = self.counts[1] >= LEAST_COUNT
-        return self.pairs[often], self.taken(context, self.local(triple_of, places, len(keys)), self.second[1], len(self.pairs))[often]
+        own = self.local(self.pair_at[self.places], self.places, len(self.pairs))
+        return self.pairs[often], self.left(own, context, self.local(triple_of, places, len(keys)), self.second[1])[often]
 
     def scores(self, total: int) -> pa.RecordBatch:
         """One row for each text, given the number of training tokens."""
-        (words, pairs), (keys, context, places, triple_of), (taken, triples, distinct) = self.counts, self.triples, self.second
+        (words, pairs), (keys, context, places, triple_of), (left, triples, distinct) = self.counts, self.triples, self.second
         often = pairs >= LEAST_COUNT
         single = (words + 0.5) / (total + 0.5 * (distinct + 1))
-        backoff = 1 - taken / np.maximum(words, 1)
+        backoff = np.where(words > 0, left / np.maximum(words, 1), 1.0)
         double = np.where(often, (pairs - DISCOUNT) / np.maximum(words[self.first], 1), 0.0) + backoff[self.first] * single[self.last]
         pair_backoff = np.ones(len(pairs))
-        pair_backoff[often] -= self.sums(3, self.pairs[often]) / pairs[often]
+        pair_backoff[often] = self.sums(3, self.pairs[often]) / pairs[often]
         ends = np.zeros(len(keys), dtype=np.int64)
         ends[triple_of] = self.pair_at[places]
         arcs = np.flatnonzero(triples >= LEAST_COUNT)
@@ -256,7 +265,7 @@ def add_up(rows: pa.Table) -> pa.Table:
     keys = [np.cumsum(unpack(part.as_py(), np.uint64)) for part in rows["keys"]]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(place, np.concatenate([unpack(part.as_py(), np.float64) for part in rows["numbers"]]))[place]
-    parts = np.split(sums, np.cumsum(list(map(len, keys)))[:-1])
+    parts = np.split(shortened(sums), np.cumsum(list(map(len, keys)))[:-1])
     return pa.table({"chunk": rows["chunk"], "range": rows["range"], "sums": pa.array(list(map(pack, parts)), pa.binary())})
 
 
@@ -277,7 +286,7 @@ def exchanged(chunks: DataFrame, exchange: int, ask: Callable[[Chunk], tuple[np.
                         "chunk": pa.array([row["chunk"]] * len(cuts), pa.int64()),
                         "range": pa.array([part for part, _, _ in cuts], pa.int32()),
                         "keys": pa.array([pack(np.diff(keys[a:b] >> np.uint64(64 - bits), prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
-                        "numbers": pa.array([pack(numbers[a:b]) for _, a, b in cuts], pa.binary()),
+                        "numbers": pa.array([pack(shortened(numbers[a:b])) for _, a, b in cuts], pa.binary()),
                     }
                 )
 
@@ -319,9 +328,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     # Two keys of one corpus agree by chance with a probability below 1 in 2 ** SPARE_BITS, whatever its size.
     bits = min(64, size.bit_length() + SPARE_BITS)
     for exchange, ask in enumerate((Chunk.ask_counts, Chunk.ask_triples, Chunk.ask_pair_weights), 1):
-        answers, table = stored_by_chunk(exchanged(chunks, exchange, ask, ranges, bits))
+        answers = exchanged(chunks, exchange, ask, ranges, bits)
+        if exchange < 3:  # The last answers are read once only.
+            answers, table = stored_by_chunk(answers)
+            tables.append(table)
         chunks = chunks.join(answers, "chunk")
-        tables.append(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
