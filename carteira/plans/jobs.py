@@ -32,6 +32,7 @@ from carteira.operators import (
     kpis,
     layers,
     ledger,
+    lifetime,
     models,
     names,
     profiling,
@@ -561,6 +562,11 @@ def cashback_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.cashback_effect(_chain(spark, data_dir).fact_transactions)
 
 
+def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume that each user will bring in the next 90 days."""
+    return lifetime.lifetime_value(_chain(spark, data_dir).fact_transactions)
+
+
 def same_person_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts of people registered more than once under different contacts."""
     ensure_checkpoint_dir(spark)
