@@ -23,6 +23,7 @@ from carteira.operators import (
     accounts,
     analytics,
     approx,
+    collusion,
     dependencies,
     drift,
     effects,
@@ -573,6 +574,11 @@ def same_person_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.same_person_accounts(_chain(spark, data_dir).silver_users)
 
 
+def collusion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense groups of accounts and merchants with repeated cashback."""
+    return collusion.collusion_groups(_chain(spark, data_dir).silver_transactions)
+
+
 def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing days whose values differ from the month before, from summaries in a fresh folder."""
     return drift.landing_drift(spark, _chain(spark, data_dir).raw_transactions, work_dir(spark, "landing_drift", uuid.uuid4().hex))
