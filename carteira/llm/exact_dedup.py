@@ -43,7 +43,9 @@ def fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(new)
         copies = np.add.reduceat(batch["copies"].to_numpy(), starts)
         folded = batch.take(pa.array(starts))
-        folded = folded.set_column(batch.schema.get_field_index("copies"), "copies", pa.array(copies))
+        position = batch.schema.get_field_index("copies")
+        # The field stays as it came: batches join only where their fields agree in being nullable too.
+        folded = folded.set_column(position, batch.schema.field(position), pa.array(copies))
         yield folded[:-1]
         pending = folded[-1:]
     if pending is not None:

@@ -50,6 +50,21 @@ def test_exact_copies(spark):
     assert sorted((row["doc_id"] or 0, re.sub(r"\s+", " ", row["text"] or "")) for row in left) == [(0, "alone"), (2, ""), (3, "a b"), (5, "unique"), (9, "c")]
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Rows reach Python five at a time, so that small tables fill several batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_dropping_copies_from_partitions_of_several_batches(spark, small_batches):
+    docs = docs_of(spark, [f"text {at % 30}" for at in range(100)]).coalesce(2)
+    assert sorted(row["doc_id"] for row in exact_dedup.drop_exact_copies(docs).collect()) == list(range(30))
+
+
 def brute_components(prints: dict[int, int]) -> dict[int, int]:
     root = {node: node for node in prints}
 
