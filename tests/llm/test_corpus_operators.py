@@ -65,6 +65,12 @@ def test_dropping_copies_from_partitions_of_several_batches(spark, small_batches
     assert sorted(row["doc_id"] for row in exact_dedup.drop_exact_copies(docs).collect()) == list(range(30))
 
 
+def test_copies_in_runs_of_several_batches(spark, small_batches):
+    docs = docs_of(spark, [f"text {at % 30}" for at in range(100)]).repartition(5)
+    found = exact_dedup.find_exact_copies(docs, fan_in=2).collect()
+    assert sorted((row["doc_id"], row["keep_id"], row["group_size"], row["kept"]) for row in found) == [(at, at % 30, 4 if at % 30 < 10 else 3, at < 30) for at in range(100)]
+
+
 def brute_components(prints: dict[int, int]) -> dict[int, int]:
     root = {node: node for node in prints}
 
