@@ -14,6 +14,8 @@ are joined to one row per user, so the join never sees the raw fact rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -238,27 +240,31 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     """Volume, margin and active users over all 8 subsets of (month, category, method).
 
     grouping_level is 4 if month is rolled up + 2 if category is + 1 if the
-    payment method is, so subtotal NULLs differ from real NULL values.  The
-    fact is first reduced per (month, category, method, user).  Those partial
-    rows are shuffled by user, and each user's rows are rolled up to all
-    levels where they lie, so that users are counted without a further shuffle.
+    payment method is, so subtotal NULLs differ from real NULL values.  Sums are
+    rolled up from one row per (month, category, method).  For the users, each
+    one's combinations are gathered as a set, the only thing shuffled in
+    proportion to the fact, and rolled up within it: a user counts once per group.
     """
-    base = fact.withColumn("month", month_start("transaction_date"))
     dims = ["month", "product_category", "payment_method"]
+    base = fact.withColumn("month", month_start("transaction_date"))
 
-    def level(number: int) -> Column:
-        kept = [F.when(F.lit(not number & 4 >> i), F.col(c)).alias(c) for i, c in enumerate(dims)]
+    def level(number: int, values: Column) -> Column:
+        kept = [F.when(F.lit(not number & 4 >> i), values[c]).alias(c) for i, c in enumerate(dims)]
         return F.struct(F.lit(number).alias("grouping_level"), *kept)
 
-    by_user = user_partials(base, dims).repartition("user_id")
-    levels = by_user.select("user_id", "_rows", "_tpv", "_fee", "_cb", F.explode(F.array(*map(level, range(8)))).alias("_level"))
-    per_user = levels.select("user_id", "_rows", "_tpv", "_fee", "_cb", "_level.*").groupBy("user_id", "grouping_level", *dims).agg(*[F.sum(c).alias(c) for c in ("_rows", "_tpv", "_fee", "_cb")])
-    cubed = per_user.groupBy("grouping_level", *dims).agg(
+    sums = base.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("product_amount").alias("_tpv"), F.sum("transaction_fee").alias("_fee"), F.sum("cashback").alias("_cb")
+    )
+    measured = sums.withColumn("_level", F.explode(F.array(*[level(number, F.struct(*dims)) for number in range(8)])))
+    per_user = base.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(F.struct(*dims)).alias("_paid"))
+    reached = [F.array_distinct(F.transform("_paid", partial(level, number))) for number in range(8)]
+    users = per_user.select(F.explode(F.flatten(F.array(*reached))).alias("_level")).groupBy("_level").agg(F.count(F.lit(1)).alias("_users"))
+    cubed = measured.unionByName(users, allowMissingColumns=True).groupBy(*[F.col(f"_level.{c}").alias(c) for c in ("grouping_level", *dims)]).agg(
         F.sum("_rows").cast("bigint").alias("transactions"),
         money_sum("_tpv").alias("tpv"),
         money_sum("_fee").alias("_fee"),
         money_sum("_cb").alias("_cb"),
-        F.count("user_id").alias("active_users"),
+        F.coalesce(F.sum("_users"), F.lit(0)).alias("active_users"),
     )
     return cubed.select(
         "grouping_level",

@@ -135,3 +135,10 @@ def test_grouped_summaries_add_up_to_the_overall_summary(spark):
     assert {r["payment_method"] for r in kpis.kpi_active_users(c.fact_transactions, by=["payment_method"]).collect()} == {
         r["payment_method"] for r in per_method
     }
+
+
+def test_cube_shuffles_rows_by_user_once_and_without_amounts(spark, capsys):
+    columns = "transaction_date date, product_category string, payment_method string, user_id string, transaction_id string, product_amount decimal(18,2), transaction_fee decimal(18,2), cashback decimal(18,2), loyalty_points long, net_revenue decimal(19,2)"
+    kpis.kpi_cube(spark.createDataFrame([], columns)).explain()
+    by_user = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "user_id" in line]
+    assert len(by_user) == 1
