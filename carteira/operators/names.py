@@ -39,13 +39,22 @@ def standard_names(silver: DataFrame, columns: list[str] | None = None) -> DataF
     return named.join(standard, ["column_name", "_name"]).select("column_name", "value", "standard_name", "rows")
 
 
-def with_standard_names(silver: DataFrame, names: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``silver`` with the standard names in place of the spellings; NULL stays NULL."""
+def with_standard_names(silver: DataFrame, names: DataFrame, columns: list[str] | None = None, broadcast_names: int = 200_000) -> DataFrame:
+    """``silver`` with the standard names in place of the spellings; NULL stays NULL.
+
+    A column with up to ``broadcast_names`` spellings is looked up where its rows
+    lie; only for one with more are the rows shuffled.
+    """
     renamed = silver
     spread = hashed_slice(silver, "transaction_id", "user_id")
+    spellings = {row["column_name"]: row["count"] for row in names.groupBy("column_name").count().collect()}
     for column in columns or NAME_COLUMNS:
         table = names.where(F.col("column_name") == column).select(F.col("value").alias(column), F.col("standard_name").alias("_standard"))
-        renamed = spread_lookup(renamed, table, [column], spread, narrow=silver).withColumn(column, F.col("_standard")).drop("_standard")
+        if spellings.get(column, 0) <= broadcast_names:
+            renamed = renamed.join(F.broadcast(table), column, "left")
+        else:
+            renamed = spread_lookup(renamed, table, [column], spread, narrow=silver)
+        renamed = renamed.withColumn(column, F.col("_standard")).drop("_standard")
     return renamed.select(*silver.columns)
 
 

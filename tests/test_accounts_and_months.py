@@ -97,6 +97,16 @@ def test_names_take_their_most_frequent_spelling(spark):
     assert [row["product_category"] for row in renamed.orderBy("transaction_id").collect()] == ["FARMÁCIA"] * 3 + ["CAFÉ"] * 2 + [None]
 
 
+def test_rows_are_shuffled_only_for_columns_of_many_names(spark, capsys):
+    silver = spark.createDataFrame([("1", "u", "CAFE"), ("2", "u", "CAFÉ"), ("3", "u", "CAFÉ"), ("4", None, None)], "transaction_id string, user_id string, product_category string")
+    found = names.standard_names(silver, ["product_category"]).checkpoint()
+    looked_up = names.with_standard_names(silver, found, ["product_category"])
+    looked_up.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    shuffled = names.with_standard_names(silver, found, ["product_category"], broadcast_names=0)
+    assert sorted(map(str, looked_up.collect())) == sorted(map(str, shuffled.collect()))
+
+
 def test_payment_risk_is_no_worse_than_the_past_share_and_ignores_later_statuses(spark):
     tables = LayerChain(spark, data_dir("sf0.1"))
     raw, updates, cutoff = tables.raw_transactions, tables.status_updates, F.timestamp_seconds(F.lit(int(at("2025-07-01").timestamp())))
