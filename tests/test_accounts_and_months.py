@@ -107,6 +107,20 @@ def test_rows_are_shuffled_only_for_columns_of_many_names(spark, capsys):
     assert sorted(map(str, looked_up.collect())) == sorted(map(str, shuffled.collect()))
 
 
+def test_payments_are_shuffled_whole_for_their_first_delivery_only(spark, capsys):
+    raw = LayerChain(spark, data_dir("sf0.001")).raw_transactions
+    models.payment_outcomes(raw, spark.createDataFrame([], UPDATES)).explain()
+    latest = [line for line in capsys.readouterr().out.splitlines() if "max(struct(received_at" in line]
+    assert latest and not any("merchant_name" in line for line in latest)
+
+
+def test_payments_known_before_the_cutoff_get_no_risk(spark):
+    other = {name: F.lit(None).cast("string") for name in ("product_category", "payment_method")}
+    rows = [("old", "u", None, None, None, None, "paid", at("2025-06-01")), ("old", "u", None, None, None, None, "failed", at("2025-08-01")), ("new", "u", None, None, None, None, "failed", at("2025-08-01"))]
+    found = models.payment_risk(spark.createDataFrame(rows, RAW).withColumns(other), spark.createDataFrame([], UPDATES)).collect()
+    assert [(row["transaction_id"], row["outcome"]) for row in found] == [("new", 1)]
+
+
 def test_payment_risk_is_no_worse_than_the_past_share_and_ignores_later_statuses(spark):
     tables = LayerChain(spark, data_dir("sf0.1"))
     raw, updates, cutoff = tables.raw_transactions, tables.status_updates, F.timestamp_seconds(F.lit(int(at("2025-07-01").timestamp())))
