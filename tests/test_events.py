@@ -83,6 +83,20 @@ def test_late_arrivals_uses_utc_day_boundaries(spark):
     assert (r["rows"], r["late_rows"], r["max_delay_days"]) == (3, 2, 10)
 
 
+def test_deliveries_are_not_sorted_before_the_shuffle(spark):
+    raw = spark.createDataFrame([(f"t{at % 7}", at) for at in range(20)], "transaction_id string, loyalty_points long")
+    plan = events.pick_delivery(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_a_key_of_many_deliveries_is_combined_before_the_shuffle(spark):
+    raw = spark.createDataFrame([(f"t{at % 7}", at) for at in range(20)], "transaction_id string, loyalty_points long")
+    combined = events.pick_delivery(raw, hot_rows=3)
+    plan = combined._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Exchange hashpartitioning") :]
+    assert sorted(_rows(combined)) == sorted(_rows(events.pick_delivery(raw))) == sorted((f"t{at % 7}", at) for at in range(13, 20))
+
+
 def test_merge_into_table_is_rerunnable(spark):
     ns = "t" + uuid.uuid4().hex[:8]
     base = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
