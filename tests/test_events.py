@@ -89,6 +89,13 @@ def test_deliveries_are_not_sorted_before_the_shuffle(spark):
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
 
 
+def test_a_join_on_the_key_leaves_deliveries_where_they_are(spark):
+    raw = spark.createDataFrame([(f"t{at % 7}", at) for at in range(20)], "transaction_id string, loyalty_points long")
+    other = spark.createDataFrame([("t1", "paid")], "transaction_id string, now string")
+    plan = events.pick_delivery(raw).join(other.hint("merge"), "transaction_id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_key_of_many_deliveries_is_combined_before_the_shuffle(spark):
     raw = spark.createDataFrame([(f"t{at % 7}", at) for at in range(20)], "transaction_id string, loyalty_points long")
     combined = events.pick_delivery(raw, hot_rows=3)
