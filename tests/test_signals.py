@@ -153,6 +153,19 @@ def test_column_rules_match_their_definition(spark):
     assert dependencies.column_rules(table.limit(0), "t").count() == 0
 
 
+def test_limits_rule_out_what_exact_counts_would(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "CHUNK_ROWS", 500)
+    chance = np.random.default_rng(8)
+    rows = {(int(chance.integers(700)), int(chance.integers(5)), None if chance.random() < 0.1 else int(chance.integers(300)), number % 3) for number in range(6000)}
+    table = spark.createDataFrame(sorted(rows, key=str), "user int, few int, many int, third int").repartition(4).localCheckpoint()
+    rules = [(one, column) for width in (1, 2) for one in combinations(range(4), width) for column in range(4) if column not in one]
+    exact = dependencies.exceptions(table, rules)
+    for limits in (dependencies.rule_limits(table, rules), dependencies.rule_limits(table, rules, [700, 5, 300, 3])):
+        assert all(limits[rule][0] >= exact[rule][0] and limits[rule][1] <= exact[rule][1] for rule in rules)
+    # Sorted by user, groups of user and few lie together, so nearly all of their exceptions are found.
+    assert limits[(0, 1), 2][1] > 0.9 * exact[(0, 1), 2][1] > 0
+
+
 def test_ledger_grows_day_by_day(spark, scratch_dir):
     folder = data_dir("sf0.001")
     chain = LayerChain(spark, folder)
